@@ -1,0 +1,231 @@
+"""Plain SQL statements of what the batch jobs compute, for cross-checking.
+
+Each constant is a self-contained query over the stored tables registered as
+views under their table names (order_lines, invoice_store, price_store,
+customer_requests). It restates the job's definition in another engine's SQL
+so that a test can compare the Spark result with it; the jobs themselves do
+not use these statements.
+"""
+
+from __future__ import annotations
+
+_FEES = "('POST', 'DOT', 'C2', 'CRUK', 'M', 'BANK CHARGES', 'PADS', 'D')"
+
+# Cleaned lines: home country, known customer, no fees, a penny or more, one copy of equal lines.
+_CLEAN = f"""
+clean AS (
+  SELECT source_file, row_id, invoice_no, stock_code, description, quantity, invoice_ts,
+         unit_price, customer_id, country,
+         CASE WHEN starts_with(invoice_no, 'C') THEN 1 ELSE 0 END AS is_cancel
+  FROM (
+    SELECT *, row_number() OVER (
+             PARTITION BY invoice_no, stock_code, description, quantity, invoice_ts,
+                          unit_price, customer_id, country
+             ORDER BY loaded_at, source_file, row_id) AS copy_no
+    FROM order_lines
+    WHERE country = 'United Kingdom' AND customer_id IS NOT NULL
+      AND stock_code NOT IN {_FEES} AND unit_price >= 0.01
+  ) WHERE copy_no = 1
+)"""
+
+# First price per product, then five mid-rank tiers over products.
+_PRICES = """
+first_price AS (
+  SELECT stock_code, unit_price AS first_price, invoice_ts AS first_seen, lines FROM (
+    SELECT stock_code, unit_price, invoice_ts,
+           row_number() OVER (PARTITION BY stock_code ORDER BY invoice_ts, row_id, unit_price) AS k,
+           count(*) OVER (PARTITION BY stock_code) AS lines
+    FROM clean) WHERE k = 1
+),
+tiers AS (
+  SELECT stock_code, first_price, CAST((5 * (2 * le - cnt) + 2 * n - 1) // (2 * n) AS INTEGER) AS tier
+  FROM (SELECT stock_code, first_price,
+               count(*) OVER (ORDER BY first_price RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le,
+               count(*) OVER (PARTITION BY first_price) AS cnt,
+               count(*) OVER () AS n
+        FROM first_price)
+)"""
+
+_PRICED = """
+priced AS (
+  SELECT c.*, t.first_price, t.tier,
+         CAST(c.unit_price AS DECIMAL(18,4)) * c.quantity AS total_x,
+         CAST(t.first_price AS DECIMAL(18,4)) * c.quantity AS list_x
+  FROM clean c JOIN tiers t USING (stock_code)
+)"""
+
+
+def _tier_sums(col: str, name: str) -> str:
+    return ",\n         ".join(
+        f"sum(CASE WHEN tier = {i} THEN {col} ELSE 0 END) AS {name}_{i}" for i in range(1, 6)
+    )
+
+
+_INVOICES = f"""
+inv_x AS (
+  SELECT invoice_no, min(invoice_ts) AS invoice_ts, min(customer_id) AS customer_id,
+         sum(total_x) AS total_x, sum(list_x) AS list_x, sum(total_x - list_x) AS savings_x,
+         sum(CASE WHEN is_cancel = 1 THEN total_x ELSE 0 END) AS cancelled_x,
+         {_tier_sums('total_x', 'tier_spend')},
+         {_tier_sums('total_x - list_x', 'tier_savings')}
+  FROM priced GROUP BY invoice_no
+),
+inv_base AS (
+  SELECT invoice_no, invoice_ts, customer_id,
+         CAST(total_x AS DOUBLE) AS total, CAST(list_x AS DOUBLE) AS list_total,
+         CAST(savings_x AS DOUBLE) AS savings, CAST(cancelled_x AS DOUBLE) AS cancelled_amount,
+         {", ".join(f"CAST(tier_spend_{i} AS DOUBLE) AS tier_spend_{i}" for i in range(1, 6))},
+         {", ".join(f"CAST(tier_savings_{i} AS DOUBLE) AS tier_savings_{i}" for i in range(1, 6))},
+         CASE WHEN list_x = 0 THEN 0.0 ELSE CAST(total_x AS DOUBLE) / CAST(list_x AS DOUBLE) END AS discount,
+         CASE WHEN hour(invoice_ts) BETWEEN 7 AND 11 THEN 1
+              WHEN hour(invoice_ts) BETWEEN 12 AND 19 THEN 2 ELSE 3 END AS daypart,
+         isodow(invoice_ts) - 1 AS weekday
+  FROM inv_x
+),
+invoices AS (
+  SELECT *,
+         {", ".join(f"CASE WHEN daypart = {j} THEN total ELSE 0.0 END AS daypart_spend_{j}" for j in range(1, 4))},
+         {", ".join(f"CASE WHEN weekday = {w} THEN total ELSE 0.0 END AS weekday_spend_{w}" for w in range(7))},
+         CAST(COALESCE((epoch_us(invoice_ts) - epoch_us(lag(invoice_ts) OVER (
+             PARTITION BY customer_id ORDER BY invoice_ts, invoice_no))) // 86400000000, 0) AS INTEGER) AS gap_days
+  FROM inv_base
+)"""
+
+INVOICE_PIPELINE = ",".join([_CLEAN, _PRICES, _PRICED, _INVOICES])
+
+_INVOICE_COLUMNS = (
+    "invoice_no, invoice_ts, customer_id, total, list_total, savings, cancelled_amount, "
+    + ", ".join(f"tier_spend_{i}" for i in range(1, 6))
+    + ", "
+    + ", ".join(f"tier_savings_{i}" for i in range(1, 6))
+    + ", discount, daypart, "
+    + ", ".join(f"daypart_spend_{j}" for j in range(1, 4))
+    + ", weekday, "
+    + ", ".join(f"weekday_spend_{w}" for w in range(7))
+    + ", gap_days"
+)
+
+CLEAN_ORDER_LINES = f"WITH {_CLEAN} SELECT * FROM clean"
+
+FIRST_PRICES = f"WITH {_CLEAN}, {_PRICES} SELECT stock_code, first_price, first_seen FROM first_price"
+
+PRICE_TIERS = f"WITH {_CLEAN}, {_PRICES} SELECT stock_code, first_price, tier FROM tiers"
+
+LINE_AMOUNTS = f"""WITH {_CLEAN}, {_PRICES}, {_PRICED}
+SELECT source_file, row_id, invoice_no, stock_code, first_price, tier,
+       CAST(total_x AS DOUBLE) AS total, CAST(list_x AS DOUBLE) AS list_total,
+       CAST(total_x - list_x AS DOUBLE) AS savings,
+       CAST(CASE WHEN is_cancel = 1 THEN total_x ELSE 0 END AS DOUBLE) AS cancelled_amount,
+       first_price / unit_price AS price_ratio
+FROM priced"""
+
+BUILD_INVOICES = f"WITH {INVOICE_PIPELINE} SELECT {_INVOICE_COLUMNS} FROM invoices"
+
+ORDER_GAPS = f"WITH {INVOICE_PIPELINE} SELECT invoice_no, customer_id, invoice_ts, gap_days FROM invoices"
+
+DATA_CLOCK = f"""WITH {INVOICE_PIPELINE}
+SELECT COALESCE(max(invoice_ts), TIMESTAMP '1950-01-01 00:00:00') AS today,
+       COALESCE(min(invoice_ts), TIMESTAMP '1950-01-01 00:00:00') AS first,
+       count(*) AS invoices
+FROM invoices"""
+
+INVOICE_MONTH_SPEND = f"""WITH {INVOICE_PIPELINE}
+SELECT invoice_no, month(invoice_ts) AS month,
+       {", ".join(f"CASE WHEN month(invoice_ts) = {m} THEN total ELSE 0.0 END AS month_spend_{m}" for m in range(1, 13))}
+FROM invoices"""
+
+SUSPICIOUS_LINES = """
+SELECT source_file, row_id, invoice_no, stock_code, quantity, unit_price,
+       CASE WHEN unit_price = 0 AND quantity < 0 AND NOT starts_with(invoice_no, 'C') THEN 'both'
+            WHEN unit_price = 0 THEN 'zero_price' ELSE 'negative_quantity' END AS reason
+FROM order_lines
+WHERE unit_price = 0 OR (quantity < 0 AND NOT starts_with(invoice_no, 'C'))"""
+
+
+def _bucket(value: str, k: int = 4, source: str = "cust") -> str:
+    """Mid-rank bucket of ``value`` over all rows of ``source`` as a scalar subquery-free window."""
+    return (
+        f"CAST(({k} * (2 * count(*) OVER (ORDER BY {value} RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+        f" - count(*) OVER (PARTITION BY {value})) + 2 * count(*) OVER () - 1)"
+        f" // (2 * count(*) OVER ()) AS INTEGER)"
+    )
+
+
+def _scores_from(invoices_cte: str) -> str:
+    """Scores over the invoices of ``invoices_cte`` in the 150-day window before their latest time."""
+    return f"""
+win AS (
+  SELECT * FROM {invoices_cte}
+  WHERE invoice_ts > (SELECT max(invoice_ts) FROM {invoices_cte}) - INTERVAL 150 DAY
+),
+cust AS (
+  SELECT customer_id,
+         CAST((epoch_us((SELECT max(invoice_ts) FROM win)) - epoch_us(max(invoice_ts))) // 86400000000 AS INTEGER) AS recency,
+         count(*) AS frequency,
+         sum(CAST(total AS DECIMAL(18,4))) AS spent,
+         sum(CAST(savings AS DECIMAL(18,4))) AS savings,
+         sum(CAST(cancelled_amount AS DECIMAL(18,4))) AS cancelled
+  FROM win GROUP BY customer_id
+),
+ratios AS (
+  SELECT *, CASE WHEN spent <> 0 THEN CAST(cancelled AS DOUBLE) / CAST(spent AS DOUBLE) END AS finite_ratio
+  FROM cust
+),
+scored AS (
+  SELECT customer_id,
+         {_bucket('recency')} AS r,
+         5 - {_bucket('frequency')} AS f,
+         5 - {_bucket('spent')} AS m,
+         5 - {_bucket('savings')} AS d,
+         CASE WHEN spent <> 0 THEN finite_ratio
+              WHEN cancelled <> 0 THEN max(finite_ratio) OVER () END AS ratio
+  FROM ratios
+),
+final AS (
+  SELECT customer_id, r, f, m, d,
+         CASE WHEN ratio IS NULL THEN 3 WHEN -ratio < 0.02 THEN 1 WHEN -ratio < 0.08 THEN 2 ELSE 3 END AS c
+  FROM scored
+)"""
+
+
+SCORE_CUSTOMERS = f"""WITH {INVOICE_PIPELINE}, {_scores_from('invoices')}
+SELECT customer_id, r, f, m, d, c, r * 10000 + f * 1000 + m * 100 + d * 10 + c AS segment_code FROM final"""
+
+SCORE_STORED_INVOICES = f"""WITH {_scores_from('invoice_store')}
+SELECT customer_id, r, f, m, d, c, r * 10000 + f * 1000 + m * 100 + d * 10 + c AS segment_code FROM final"""
+
+SCORE_CUSTOMERS_AS_OF = f"""WITH {INVOICE_PIPELINE},
+upto AS (SELECT * FROM invoices WHERE invoice_ts <= (SELECT max(invoice_ts) FROM invoices) - INTERVAL 30 DAY),
+{_scores_from('upto')}
+SELECT customer_id, r, f, m, d, c, r * 10000 + f * 1000 + m * 100 + d * 10 + c AS segment_code FROM final"""
+
+
+def _std(col: str) -> str:
+    return f"CASE WHEN count({col}) = 1 THEN 0.0 ELSE stddev_samp({col}) END"
+
+
+CUSTOMER_PROFILE = f"""WITH {INVOICE_PIPELINE},
+win AS (
+  SELECT * FROM invoices WHERE invoice_ts > (SELECT max(invoice_ts) FROM invoices) - INTERVAL 150 DAY
+),
+agg AS (
+  SELECT customer_id, max(invoice_ts) AS last_invoice,
+         CAST((epoch_us((SELECT max(invoice_ts) FROM win)) - epoch_us(max(invoice_ts))) // 86400000000 AS INTEGER) AS recency,
+         CAST(count(*) AS INTEGER) AS frequency,
+         CAST(sum(CAST(total AS DECIMAL(18,4))) AS DOUBLE) AS spent_sum, avg(total) AS spent_mean,
+         min(total) AS spent_min, max(total) AS spent_max, {_std('total')} AS spent_std,
+         CAST(sum(CAST(savings AS DECIMAL(18,4))) AS DOUBLE) AS savings_sum, avg(savings) AS savings_mean,
+         min(savings) AS savings_min, max(savings) AS savings_max, {_std('savings')} AS savings_std,
+         CAST(sum(CAST(cancelled_amount AS DECIMAL(18,4))) AS DOUBLE) AS cancelled_sum,
+         avg(cancelled_amount) AS cancelled_mean, min(cancelled_amount) AS cancelled_min,
+         max(cancelled_amount) AS cancelled_max, {_std('cancelled_amount')} AS cancelled_std,
+         avg(gap_days) AS gap_days_mean, CAST(min(gap_days) AS DOUBLE) AS gap_days_min,
+         CAST(max(gap_days) AS DOUBLE) AS gap_days_max, {_std('gap_days')} AS gap_days_std,
+         avg(discount) AS discount_mean, min(discount) AS discount_min, max(discount) AS discount_max,
+         {_std('discount')} AS discount_std
+  FROM win GROUP BY customer_id
+)
+SELECT *, CASE WHEN spent_sum <> 0 THEN cancelled_sum / spent_sum
+               WHEN cancelled_sum <> 0 THEN max(CASE WHEN spent_sum <> 0 THEN cancelled_sum / spent_sum END) OVER ()
+          END AS cancel_ratio
+FROM agg"""
