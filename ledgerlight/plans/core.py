@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlight import config
 from ledgerlight.operators import cleaning, customers, invoices, pricing
 from ledgerlight.functions.expressions import minus_days
+from ledgerlight.session import materialize
 from ledgerlight.sources import tables
 
 SCORE_OUTPUT = ["customer_id", "r", "f", "m", "d", "c", "segment_code"]
@@ -37,7 +38,8 @@ def priced_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def invoice_rows(spark: SparkSession, root: str) -> DataFrame:
     """The invoice table built from all order lines, gaps over all history."""
-    return invoices.invoice_table(invoices.rollup_invoices(priced_lines(spark, root)))
+    built = invoices.invoice_table(invoices.rollup_invoices(priced_lines(spark, root)))
+    return materialize(built, "invoices")
 
 
 def windowed_invoices(

@@ -29,6 +29,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
@@ -47,3 +48,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
     return root.rstrip("/")
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Used where one intermediate table feeds many branches of a job (the invoice
+    table feeds anchors, aggregates and rankings): later stages read the stored
+    table instead of recomputing its lineage, and a lost executor only costs
+    the tasks since the write."""
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/ledgerlight-tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
