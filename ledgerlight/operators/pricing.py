@@ -47,16 +47,21 @@ def update_price_list(clean: DataFrame, known: DataFrame, k: int = config.PRICE_
 def price_lines(clean: DataFrame, tiers: DataFrame, price_col: str = "first_price") -> DataFrame:
     """Attach each line's product price and tier and compute exact line amounts.
 
-    Decimal columns ``total_x``, ``list_x``, ``savings_x``, ``cancelled_x`` keep
-    sums exact; ``price_ratio`` = first price / paid price. The price list is a
-    dimension table; AQE broadcasts it when its measured size allows and
-    otherwise falls back to a sort-merge join."""
+    The price list is a dimension table; AQE broadcasts it when its measured
+    size allows and otherwise falls back to a sort-merge join."""
     prices = tiers.select("stock_code", F.col(price_col).alias("first_price"), "tier")
+    return add_amounts(clean.join(prices, on="stock_code", how="inner"))
+
+
+def add_amounts(lines: DataFrame) -> DataFrame:
+    """Exact line amounts of lines that carry ``first_price`` and ``tier``.
+
+    Decimal columns ``total_x``, ``list_x``, ``savings_x``, ``cancelled_x`` keep
+    sums exact; ``price_ratio`` = first price / paid price."""
     total = money("unit_price") * F.col("quantity")
     listed = money("first_price") * F.col("quantity")
     return (
-        clean.join(prices, on="stock_code", how="inner")
-        .withColumn("total_x", total.cast(MONEY_SUM))
+        lines.withColumn("total_x", total.cast(MONEY_SUM))
         .withColumn("list_x", listed.cast(MONEY_SUM))
         .withColumn("savings_x", (F.col("total_x") - F.col("list_x")).cast(MONEY_SUM))
         .withColumn("cancelled_x", F.when(F.col("is_cancel") == 1, F.col("total_x")).otherwise(F.lit(0)).cast(MONEY_SUM))
