@@ -144,7 +144,12 @@ def predict_requested_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_customers(spark: SparkSession, root: str) -> DataFrame:
     """Requested ids without a score: 'unknown' if never bought, else 'inactive'."""
-    ids = requested_ids(tables.customer_requests(spark, root))
+    return missing_for(spark, root, tables.customer_requests(spark, root))
+
+
+def missing_for(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+    """Missing ids of the given request rows, with the reason."""
+    ids = requested_ids(requests)
     scored = core.score_customers(spark, root).select("customer_id")
     known = core.cleaned(spark, root).select("customer_id").distinct().withColumn("_known", F.lit(True))
     return (

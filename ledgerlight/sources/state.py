@@ -1,19 +1,21 @@
-"""Versioned storage of the ingest state: invoice table, price list, audit.
+"""Versioned storage of the ingest state: invoice deltas, price list, audit.
 
-Each committed version is a folder ``v{number:08d}`` holding Parquet tables
-and, written last, an empty ``_COMMITTED`` marker. Readers take the newest
-marked version, so a run that died between writing tables and the marker is
-simply not seen; a retry writes the same version again from the state before
-it. Nothing is ever modified in place."""
+Version 1 holds the saved invoice table; every later version holds only the
+invoices its files appended, the whole re-tiered price list, and the audit
+and replay rows of its files. Each version folder ``v{number:08d}`` gets an
+empty ``_COMMITTED`` marker written last. Readers use only marked versions,
+so a run that died between writing tables and the marker is not seen, and a
+retry rewrites that version from the state before it. Nothing is modified in
+place, and the current invoice table is the union of the committed deltas
+with order gaps recomputed on read (late files repair later gaps)."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlight.operators.invoices import fill_breakdowns
-from ledgerlight.sources.tables import INVOICE_SCHEMA, PRICE_SCHEMA
+from ledgerlight.operators.invoices import fill_breakdowns, order_gaps
+from ledgerlight.sources.tables import INVOICE_COLUMNS, INVOICE_SCHEMA, PRICE_SCHEMA
 
 MARKER = "_COMMITTED"
 
@@ -24,6 +26,19 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v{version:08d}"
+
+
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    return exists(spark, f"{version_path(root, version)}/{MARKER}")
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` that carry the commit marker."""
     fs, p, jvm = _fs(spark, root)
@@ -38,10 +53,6 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v{version:08d}"
-
-
 def latest_version(spark: SparkSession, root: str) -> int | None:
     versions = committed_versions(spark, root)
     return versions[-1] if versions else None
@@ -55,75 +66,49 @@ def empty_prices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], PRICE_SCHEMA)
 
 
-def load_state(spark: SparkSession, root: str, version: int | None = None) -> tuple[DataFrame, DataFrame, int | None]:
-    """(invoices, prices, version) of the given or newest committed version;
-    typed empty tables when none exists."""
-    if version is None:
-        version = latest_version(spark, root)
+def stored_invoices(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """Union of the committed invoice deltas up to ``upto`` (gaps as stored)."""
+    versions = [v for v in committed_versions(spark, root) if upto is None or v <= upto]
+    if not versions:
+        return empty_invoices(spark)
+    paths = [f"{version_path(root, v)}/invoices" for v in versions]
+    return spark.read.schema(INVOICE_SCHEMA).parquet(*paths)
+
+
+def prices_at(spark: SparkSession, root: str, version: int | None) -> DataFrame:
     if version is None:
-        return empty_invoices(spark), empty_prices(spark), None
-    base = version_path(root, version)
-    inv = spark.read.schema(INVOICE_SCHEMA).parquet(f"{base}/invoices")
-    prices = spark.read.schema(PRICE_SCHEMA).parquet(f"{base}/prices")
-    return inv, prices, version
-
-
-def commit_state(
-    spark: SparkSession,
-    root: str,
-    version: int,
-    invoices: DataFrame,
-    prices: DataFrame,
-    extra: dict[str, DataFrame] | None = None,
-) -> str:
-    """Write all tables of one version, then the marker. Rewriting an
-    unmarked version (a retry) replaces its partial files."""
+        return empty_prices(spark)
+    return spark.read.schema(PRICE_SCHEMA).parquet(f"{version_path(root, version)}/prices")
+
+
+def current_invoices(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """The invoice table of the committed state with gaps recomputed."""
+    return order_gaps(stored_invoices(spark, root, upto).drop("gap_days")).select(*INVOICE_COLUMNS)
+
+
+def commit_version(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame], before_marker=None) -> bool:
+    """Write the tables of one version, then its marker.
+
+    Returns False without writing when the version is already committed
+    (replaying a batch changes nothing). An unmarked leftover of a failed
+    attempt is overwritten. ``before_marker`` runs between the two steps."""
     base = version_path(root, version)
-    fs, p, jvm = _fs(spark, base)
-    marker = jvm.org.apache.hadoop.fs.Path(base + "/" + MARKER)
+    fs, _, jvm = _fs(spark, base)
+    marker = jvm.org.apache.hadoop.fs.Path(f"{base}/{MARKER}")
     if fs.exists(marker):
-        return base  # already committed: replaying a batch changes nothing
-    invoices.write.mode("overwrite").parquet(f"{base}/invoices")
-    prices.write.mode("overwrite").parquet(f"{base}/prices")
-    for name, df in (extra or {}).items():
+        return False
+    for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{base}/{name}")
+    if before_marker is not None:
+        before_marker(version)
     fs.create(marker, True).close()
-    return base
+    return True
 
 
 def restore_invoices(spark: SparkSession, path: str | None) -> DataFrame:
     """A saved invoice table ready for further ingest: empty breakdown cells
     become 0, all other values unchanged; a missing table gives zero rows."""
-    if path is None:
+    if path is None or not exists(spark, path):
         return empty_invoices(spark)
-    fs, p, _ = _fs(spark, path)
-    if not fs.exists(p):
-        return empty_invoices(spark)
-    from ledgerlight.sources.tables import INVOICE_COLUMNS
-
     df = spark.read.parquet(path)
-    return fill_breakdowns(df.select(*[df[c].cast(INVOICE_SCHEMA[c].dataType).alias(c) for c in INVOICE_COLUMNS]))
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def local_path(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-__all__ = [
-    "committed_versions",
-    "commit_state",
-    "empty_invoices",
-    "empty_prices",
-    "exists",
-    "latest_version",
-    "load_state",
-    "local_path",
-    "restore_invoices",
-    "version_path",
-    "os",
-]
+    return fill_breakdowns(df.select(*[F.col(c).cast(INVOICE_SCHEMA[c].dataType).alias(c) for c in INVOICE_COLUMNS]))
