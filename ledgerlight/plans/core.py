@@ -36,10 +36,15 @@ def priced_lines(spark: SparkSession, root: str) -> DataFrame:
     return pricing.price_lines(clean, tiers)
 
 
+def built_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """The invoice table built from all order lines, gaps over all history (lazy)."""
+    return invoices.invoice_table(invoices.rollup_invoices(priced_lines(spark, root)))
+
+
 def invoice_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The invoice table built from all order lines, gaps over all history."""
-    built = invoices.invoice_table(invoices.rollup_invoices(priced_lines(spark, root)))
-    return materialize(built, "invoices")
+    """The invoice table, stored once for jobs that read it from many branches
+    (anchors, aggregates, rankings, snapshot dates)."""
+    return materialize(built_invoices(spark, root), "invoices")
 
 
 def windowed_invoices(
@@ -82,23 +87,23 @@ def line_amounts(spark: SparkSession, root: str) -> DataFrame:
 
 def build_invoices(spark: SparkSession, root: str) -> DataFrame:
     """The invoice table with tier, daypart and weekday breakdowns and gaps."""
-    return invoice_rows(spark, root)
+    return built_invoices(spark, root)
 
 
 def order_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Whole days since each customer's previous invoice."""
-    return invoice_rows(spark, root).select("invoice_no", "customer_id", "invoice_ts", "gap_days")
+    return built_invoices(spark, root).select("invoice_no", "customer_id", "invoice_ts", "gap_days")
 
 
 def data_clock(spark: SparkSession, root: str) -> DataFrame:
     """The data's 'today' and first invoice time."""
-    return invoices.data_clock(invoice_rows(spark, root))
+    return invoices.data_clock(built_invoices(spark, root))
 
 
 def invoice_month_spend(spark: SparkSession, root: str) -> DataFrame:
     """Invoice totals spread over twelve calendar-month columns."""
     cols = ["invoice_no", "month", *[f"month_spend_{m}" for m in invoices.MONTHS]]
-    return invoices.month_spend(invoice_rows(spark, root)).select(*cols)
+    return invoices.month_spend(built_invoices(spark, root)).select(*cols)
 
 
 def score_customers(spark: SparkSession, root: str) -> DataFrame:
