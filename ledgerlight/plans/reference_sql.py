@@ -229,3 +229,222 @@ SELECT *, CASE WHEN spent_sum <> 0 THEN cancelled_sum / spent_sum
                WHEN cancelled_sum <> 0 THEN max(CASE WHEN spent_sum <> 0 THEN cancelled_sum / spent_sum END) OVER ()
           END AS cancel_ratio
 FROM agg"""
+
+
+# ---- reports ------------------------------------------------------------------------
+
+_WITH_INV = f"WITH {INVOICE_PIPELINE}"
+
+LINES_BY_COUNTRY = "SELECT country, count(*) AS lines FROM order_lines GROUP BY country"
+
+NULL_COUNTS = """
+SELECT column_name AS "column", nulls, rows FROM (
+  SELECT 'source_file' AS column_name, count(*) FILTER (WHERE source_file IS NULL) AS nulls, count(*) AS rows FROM order_lines
+  UNION ALL SELECT 'loaded_at', count(*) FILTER (WHERE loaded_at IS NULL), count(*) FROM order_lines
+  UNION ALL SELECT 'row_id', count(*) FILTER (WHERE row_id IS NULL), count(*) FROM order_lines
+  UNION ALL SELECT 'invoice_no', count(*) FILTER (WHERE invoice_no IS NULL), count(*) FROM order_lines
+  UNION ALL SELECT 'stock_code', count(*) FILTER (WHERE stock_code IS NULL), count(*) FROM order_lines
+  UNION ALL SELECT 'description', count(*) FILTER (WHERE description IS NULL), count(*) FROM order_lines
+  UNION ALL SELECT 'quantity', count(*) FILTER (WHERE quantity IS NULL), count(*) FROM order_lines
+  UNION ALL SELECT 'invoice_ts', count(*) FILTER (WHERE invoice_ts IS NULL), count(*) FROM order_lines
+  UNION ALL SELECT 'unit_price', count(*) FILTER (WHERE unit_price IS NULL), count(*) FROM order_lines
+  UNION ALL SELECT 'customer_id', count(*) FILTER (WHERE customer_id IS NULL), count(*) FROM order_lines
+  UNION ALL SELECT 'country', count(*) FILTER (WHERE country IS NULL), count(*) FROM order_lines
+)"""
+
+DISTINCT_COUNTS = f"""WITH {_CLEAN}
+SELECT count(DISTINCT customer_id) AS customers, count(DISTINCT invoice_no) AS invoices,
+       count(DISTINCT CAST(invoice_ts AS DATE)) AS days, count(DISTINCT stock_code) AS products
+FROM clean"""
+
+SALES_BY_DAY_OF_MONTH = f"""{_WITH_INV}
+SELECT CAST(day(invoice_ts) AS INTEGER) AS day, CAST(sum(CAST(total AS DECIMAL(18,4))) AS DOUBLE) AS revenue,
+       count(*) AS invoices
+FROM invoices GROUP BY 1"""
+
+SALES_BY_HOUR = f"""{_WITH_INV}
+SELECT CAST(hour(invoice_ts) AS INTEGER) AS hour, CAST(sum(CAST(total AS DECIMAL(18,4))) AS DOUBLE) AS revenue,
+       count(*) AS invoices
+FROM invoices GROUP BY 1"""
+
+SALES_BY_WEEKDAY = f"""{_WITH_INV}
+SELECT CAST(weekday AS INTEGER) AS weekday, 'Weekday_' || weekday || '_' || dayname(min(invoice_ts)) AS label,
+       CAST(sum(CAST(total AS DECIMAL(18,4))) AS DOUBLE) AS revenue, avg(total) AS mean_invoice, count(*) AS invoices
+FROM invoices GROUP BY weekday"""
+
+SALES_BY_MONTH = f"""{_WITH_INV}
+SELECT 'year_month' AS grain, strftime(invoice_ts, '%Y-%m') AS period,
+       CAST(sum(CAST(total AS DECIMAL(18,4))) AS DOUBLE) AS revenue, avg(total) AS mean_invoice, count(*) AS invoices
+FROM invoices GROUP BY 2
+UNION ALL
+SELECT 'month', strftime(invoice_ts, '%m'), CAST(sum(CAST(total AS DECIMAL(18,4))) AS DOUBLE), avg(total), count(*)
+FROM invoices GROUP BY 2"""
+
+SAVINGS_BY_MONTH = f"""{_WITH_INV}
+SELECT month_start, strftime(month_start, '%Y - %b') AS label, savings_sum, savings_mean, se,
+       savings_mean - se AS low, savings_mean + se AS high
+FROM (
+  SELECT CAST(date_trunc('month', invoice_ts) AS DATE) AS month_start,
+         CAST(sum(CAST(savings AS DECIMAL(18,4))) AS DOUBLE) AS savings_sum, avg(savings) AS savings_mean,
+         CASE WHEN count(*) > 1 THEN stddev_samp(savings) / sqrt(count(*)) END AS se
+  FROM invoices GROUP BY 1)"""
+
+SAVINGS_BY_TIER = f"""{_WITH_INV}
+SELECT * FROM (
+  {" UNION ALL ".join(f"SELECT {i} AS tier, avg(tier_savings_{i}) AS mean_savings, CAST(sum(CAST(tier_savings_{i} AS DECIMAL(18,4))) AS DOUBLE) AS total_savings FROM invoices" for i in range(1, 6))}
+)"""
+
+SHIPMENTS_BY_MONTH = f"""{_WITH_INV}
+SELECT CAST(month(invoice_ts) AS INTEGER) AS month, count(*) AS shipments
+FROM invoices WHERE cancelled_amount = 0 GROUP BY 1"""
+
+ORDERS_PER_CUSTOMER = f"""{_WITH_INV}
+SELECT customer_id, count(*) AS orders,
+       count(*) FILTER (WHERE invoice_ts > (SELECT max(invoice_ts) FROM invoices) - INTERVAL 30 DAY) AS orders_30d
+FROM invoices GROUP BY customer_id"""
+
+PRODUCT_PRICES = f"""WITH {_CLEAN}, {_PRICES}, {_PRICED}
+SELECT stock_code, min(first_price) AS first_price, min(tier) AS tier, avg(unit_price) AS mean_paid,
+       min(unit_price) AS min_paid, max(unit_price) AS max_paid, count(*) AS lines
+FROM priced GROUP BY stock_code"""
+
+PRODUCT_SALES = f"""WITH {_CLEAN}, {_PRICES}, {_PRICED},
+sold AS (SELECT * FROM priced WHERE is_cancel = 0),
+descs AS (
+  SELECT stock_code, description FROM (
+    SELECT stock_code, description, row_number() OVER (PARTITION BY stock_code ORDER BY count(*) DESC, description) AS k
+    FROM sold WHERE description IS NOT NULL GROUP BY stock_code, description) WHERE k = 1)
+SELECT s.stock_code, CAST(sum(total_x) AS DOUBLE) AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
+       count(DISTINCT invoice_no) AS invoices, min(d.description) AS description
+FROM sold s LEFT JOIN descs d USING (stock_code) GROUP BY s.stock_code"""
+
+INVOICE_SUMMARY = f"""WITH {_CLEAN}, {_PRICES}, {_PRICED}
+SELECT invoice_no, min(invoice_ts) AS invoice_ts, arg_min(customer_id, (invoice_ts, row_id)) AS customer_id,
+       CAST(sum(total_x) AS DOUBLE) AS total, CAST(sum(list_x) AS DOUBLE) AS list_total,
+       CAST(sum(quantity) AS BIGINT) AS quantity,
+       CASE WHEN sum(list_x) = 0 THEN NULL
+            ELSE CAST(sum(total_x) - sum(list_x) AS DOUBLE) / CAST(sum(list_x) AS DOUBLE) END AS discount_rate
+FROM priced GROUP BY invoice_no"""
+
+INVOICE_ROLLUP_BY_SPEC = f"""WITH {_CLEAN}, {_PRICES}, {_PRICED}
+SELECT invoice_no, CAST(sum(total_x) AS DOUBLE) AS total, avg(customer_id) AS customer_id_mean,
+       min(invoice_ts) AS invoice_ts
+FROM priced GROUP BY invoice_no"""
+
+BASKET_QUANTITIES = f"""WITH {_CLEAN}
+SELECT invoice_no, stock_code, CAST(sum(quantity) AS BIGINT) AS quantity
+FROM clean GROUP BY invoice_no, stock_code HAVING sum(quantity) <> 0"""
+
+CUSTOMER_INVOICE_HISTORY = f"""{_WITH_INV}
+SELECT invoice_no, invoice_ts, total, savings, cancelled_amount, gap_days,
+       CAST(row_number() OVER (ORDER BY invoice_ts, invoice_no) AS INTEGER) AS seq
+FROM invoices WHERE customer_id = 19001"""
+
+TAG_INVOICES_WITH_SCORES = f"""WITH {INVOICE_PIPELINE}, {_scores_from('invoices')}
+SELECT i.invoice_no, i.customer_id, i.total, f.r, f.f, f.m, f.d
+FROM invoices i LEFT JOIN final f USING (customer_id)"""
+
+SEGMENT_SIZES = f"""WITH {INVOICE_PIPELINE}, {_scores_from('invoices')},
+codes AS (SELECT r * 10000 + f * 1000 + m * 100 + d * 10 + c AS segment_code FROM final)
+SELECT CAST(segment_code AS INTEGER) AS segment_code, count(*) AS customers,
+       count(*) / (SELECT count(*) FROM codes) AS share
+FROM codes GROUP BY segment_code"""
+
+RAREST_SEGMENTS = f"""WITH {INVOICE_PIPELINE}, {_scores_from('invoices')},
+sizes AS (SELECT r * 10000 + f * 1000 + m * 100 + d * 10 + c AS segment_code, count(*) AS customers FROM final GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY customers, segment_code) AS INTEGER) AS rank,
+       CAST(segment_code AS INTEGER) AS segment_code, customers
+FROM sizes ORDER BY customers, segment_code LIMIT 5"""
+
+CUSTOMER_MONTH_SPEND = f"""{_WITH_INV},
+win AS (SELECT * FROM invoices WHERE invoice_ts > (SELECT max(invoice_ts) FROM invoices) - INTERVAL 150 DAY),
+spread AS (SELECT customer_id, {", ".join(f"CASE WHEN month(invoice_ts) = {m} THEN total ELSE 0.0 END AS m{m}" for m in range(1, 13))} FROM win)
+SELECT customer_id,
+       {", ".join(f"sum(m{m}) AS month_spend_{m}_sum, avg(m{m}) AS month_spend_{m}_mean, CASE WHEN count(*) = 1 THEN 0.0 ELSE stddev_samp(m{m}) END AS month_spend_{m}_std" for m in range(1, 13))}
+FROM spread GROUP BY customer_id"""
+
+FREQUENCY_THRESHOLDS = f"""{_WITH_INV},
+win AS (SELECT * FROM invoices WHERE invoice_ts > (SELECT max(invoice_ts) FROM invoices) - INTERVAL 150 DAY),
+freq AS (SELECT customer_id, count(*) AS frequency FROM win GROUP BY customer_id)
+SELECT t.threshold, count(f.customer_id) AS customers, count(f.customer_id) / (SELECT count(*) FROM freq) AS share
+FROM (VALUES (1), (2), (4)) t(threshold) LEFT JOIN freq f ON f.frequency <= t.threshold
+GROUP BY t.threshold"""
+
+CUSTOMER_LIFETIME = f"""WITH {_CLEAN}, {_PRICES}, {_PRICED},
+summary AS (
+  SELECT invoice_no, min(invoice_ts) AS invoice_ts, arg_min(customer_id, (invoice_ts, row_id)) AS customer_id,
+         sum(total_x) AS total_x,
+         CASE WHEN sum(list_x) = 0 THEN NULL
+              ELSE CAST(sum(total_x) - sum(list_x) AS DOUBLE) / CAST(sum(list_x) AS DOUBLE) END AS discount_rate
+  FROM priced GROUP BY invoice_no),
+clock AS (SELECT max(invoice_ts) AS as_of FROM summary)
+SELECT customer_id, min(invoice_ts) AS first_purchase, max(invoice_ts) AS last_purchase, count(*) AS orders,
+       CAST(sum(total_x) AS DOUBLE) AS spend_sum, CAST(min(total_x) AS DOUBLE) AS spend_min,
+       CAST(max(total_x) AS DOUBLE) AS spend_max, CAST(sum(total_x) AS DOUBLE) / count(*) AS spend_mean,
+       avg(discount_rate) AS discount_rate_mean,
+       CAST((epoch_us(min(as_of)) - epoch_us(min(invoice_ts))) // 86400000000 AS INTEGER) AS days_since_first,
+       CAST((epoch_us(min(as_of)) - epoch_us(max(invoice_ts))) // 86400000000 AS INTEGER) AS days_since_last,
+       ((epoch_us(min(as_of)) - epoch_us(min(invoice_ts))) // 86400000000) / count(*) AS days_per_order
+FROM summary, clock GROUP BY customer_id"""
+
+NEW_PRODUCTS = f"""WITH {_CLEAN}, {_PRICES}
+SELECT stock_code, first_price, first_seen, lines FROM first_price
+WHERE stock_code NOT IN (SELECT stock_code FROM price_store)"""
+
+UPDATE_PRICE_LIST = f"""WITH {_CLEAN}, {_PRICES},
+merged AS (
+  SELECT stock_code, unit_price, 0 AS is_new FROM price_store
+  UNION ALL
+  SELECT stock_code, first_price, 1 FROM first_price WHERE stock_code NOT IN (SELECT stock_code FROM price_store))
+SELECT stock_code, unit_price,
+       CAST((5 * (2 * count(*) OVER (ORDER BY unit_price RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+               - count(*) OVER (PARTITION BY unit_price)) + 2 * count(*) OVER () - 1) // (2 * count(*) OVER ()) AS INTEGER) AS tier,
+       CAST(is_new AS INTEGER) AS is_new
+FROM merged"""
+
+RESTORE_INVOICE_STATE = f"""
+SELECT invoice_no, invoice_ts, customer_id, total, list_total, savings, cancelled_amount,
+       {", ".join(f"COALESCE(tier_spend_{i}, 0.0) AS tier_spend_{i}" for i in range(1, 6))},
+       {", ".join(f"COALESCE(tier_savings_{i}, 0.0) AS tier_savings_{i}" for i in range(1, 6))},
+       discount, daypart,
+       {", ".join(f"COALESCE(daypart_spend_{j}, 0.0) AS daypart_spend_{j}" for j in range(1, 4))},
+       weekday,
+       {", ".join(f"COALESCE(weekday_spend_{w}, 0.0) AS weekday_spend_{w}" for w in range(7))},
+       gap_days
+FROM invoice_store"""
+
+READ_CUSTOMER_REQUESTS = "SELECT request_file, requested_at, position, customer_id FROM customer_requests"
+
+MISSING_CUSTOMERS = f"""WITH {INVOICE_PIPELINE}, {_scores_from('invoices')},
+ids AS (SELECT DISTINCT request_file, customer_id FROM customer_requests WHERE customer_id IS NOT NULL)
+SELECT ids.request_file, ids.customer_id,
+       CASE WHEN ids.customer_id IN (SELECT customer_id FROM clean) THEN 'inactive' ELSE 'unknown' END AS reason
+FROM ids WHERE ids.customer_id NOT IN (SELECT customer_id FROM final)"""
+
+SAMPLE_CUSTOMERS = f"""WITH {INVOICE_PIPELINE}, {_scores_from('invoices')}
+SELECT customer_id, r, f, m, d, c FROM final
+ORDER BY md5('42:' || CAST(customer_id AS VARCHAR)), customer_id LIMIT 500"""
+
+SNAPSHOT_DATES = f"""{_WITH_INV},
+days AS (SELECT DISTINCT CAST(invoice_ts AS DATE) AS snapshot_date FROM invoices
+         WHERE CAST(invoice_ts AS DATE) >= (SELECT max(CAST(invoice_ts AS DATE)) FROM invoices) - INTERVAL 7 DAY)
+SELECT snapshot_date, CAST(row_number() OVER (ORDER BY snapshot_date DESC) AS INTEGER) AS seq FROM days"""
+
+LINE_PRICE_DECILES = f"""WITH {_CLEAN}
+SELECT source_file, row_id, unit_price,
+       CAST((10 * (2 * count(*) OVER (ORDER BY unit_price RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+               - count(*) OVER (PARTITION BY unit_price)) + 2 * count(*) OVER () - 1) // (2 * count(*) OVER ()) AS INTEGER) AS decile
+FROM clean"""
+
+DESCRIBE_INVOICES = f"""{_WITH_INV},
+long AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS col, CAST({c} AS DOUBLE) AS v FROM invoices" for c in ("total", "list_total", "savings", "cancelled_amount", "discount", "gap_days"))})
+SELECT col AS "column", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM long GROUP BY col"""
+
+# Dropped order files read back: every line of the order-line table, unchanged.
+READ_ORDER_FILES = """
+SELECT source_file, loaded_at, row_id, invoice_no, stock_code, description, quantity, invoice_ts,
+       unit_price, customer_id, country
+FROM order_lines"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -31,7 +32,7 @@ def spark_frame(df) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -61,6 +62,9 @@ def assert_frames_equal(got: pd.DataFrame, want: pd.DataFrame, key, rel=1e-9, ab
     for col in got.columns:
         for i, (a, b) in enumerate(zip(g[col].tolist(), w[col].tolist())):
             a, b = _norm(a), _norm(b)
+            if isinstance(a, dt.date) and isinstance(b, dt.date):
+                a = a.date() if isinstance(a, dt.datetime) and not isinstance(b, dt.datetime) else a
+                b = b.date() if isinstance(b, dt.datetime) and not isinstance(a, dt.datetime) else b
             if a is None or b is None:
                 ok = a is None and b is None
             elif isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
