@@ -448,3 +448,74 @@ READ_ORDER_FILES = """
 SELECT source_file, loaded_at, row_id, invoice_no, stock_code, description, quantity, invoice_ts,
        unit_price, customer_id, country
 FROM order_lines"""
+
+
+# ---- ingest of order files in arrival order -------------------------------------------
+
+_INGEST = f"""
+files AS (
+  SELECT source_file, min(loaded_at) AS loaded_at,
+         row_number() OVER (ORDER BY min(loaded_at), source_file) AS file_seq
+  FROM order_lines GROUP BY source_file
+),
+numbered AS (SELECT l.*, f.file_seq FROM order_lines l JOIN files f USING (source_file)),
+file_dedup AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+             PARTITION BY source_file, invoice_no, stock_code, description, quantity, invoice_ts,
+                          unit_price, customer_id, country ORDER BY row_id) AS copy_no
+    FROM numbered WHERE country = 'United Kingdom') WHERE copy_no = 1
+),
+file_clean AS (
+  SELECT *, CASE WHEN starts_with(invoice_no, 'C') THEN 1 ELSE 0 END AS is_cancel FROM file_dedup
+  WHERE customer_id IS NOT NULL AND stock_code NOT IN {_FEES} AND unit_price >= 0.01
+),
+first_files AS (SELECT invoice_no, min(file_seq) AS first_seq FROM file_clean GROUP BY invoice_no),
+kept AS (
+  SELECT c.* FROM file_clean c JOIN first_files f USING (invoice_no)
+  WHERE c.file_seq = f.first_seq AND c.invoice_no NOT IN (SELECT invoice_no FROM invoice_store)
+),
+arrived AS (
+  SELECT stock_code, arg_min(unit_price, (file_seq, invoice_ts, row_id, unit_price)) AS price
+  FROM kept WHERE stock_code NOT IN (SELECT stock_code FROM price_store) GROUP BY stock_code
+),
+price_list AS (SELECT stock_code, unit_price AS price FROM price_store UNION ALL SELECT stock_code, price FROM arrived),
+kept_priced AS (
+  SELECT k.*, CAST(k.unit_price AS DECIMAL(18,4)) * k.quantity AS total_x,
+         CAST(p.price AS DECIMAL(18,4)) * k.quantity AS list_x
+  FROM kept k JOIN price_list p USING (stock_code)
+),
+appended AS (
+  SELECT invoice_no, min(invoice_ts) AS invoice_ts, min(customer_id) AS customer_id,
+         sum(total_x) AS total_x, sum(list_x) AS list_x,
+         sum(CASE WHEN is_cancel = 1 THEN total_x ELSE 0 END) AS cancelled_x
+  FROM kept_priced GROUP BY invoice_no
+),
+all_invoices AS (
+  SELECT invoice_no, invoice_ts, customer_id, total, list_total, savings, cancelled_amount, discount FROM invoice_store
+  UNION ALL
+  SELECT invoice_no, invoice_ts, customer_id, CAST(total_x AS DOUBLE), CAST(list_x AS DOUBLE),
+         CAST(total_x - list_x AS DOUBLE), CAST(cancelled_x AS DOUBLE),
+         CASE WHEN list_x = 0 THEN 0.0 ELSE CAST(total_x AS DOUBLE) / CAST(list_x AS DOUBLE) END
+  FROM appended
+),
+ingested AS (
+  SELECT *, CAST(COALESCE((epoch_us(invoice_ts) - epoch_us(lag(invoice_ts) OVER (
+             PARTITION BY customer_id ORDER BY invoice_ts, invoice_no))) // 86400000000, 0) AS INTEGER) AS gap_days
+  FROM all_invoices
+)"""
+
+INGEST_ORDER_FILES = f"""WITH {_INGEST}
+SELECT invoice_no, invoice_ts, customer_id, total, list_total, savings, cancelled_amount, discount, gap_days
+FROM ingested"""
+
+REPLAYED_INVOICES = f"""WITH {_INGEST}
+SELECT c.source_file, c.invoice_no,
+       CASE WHEN c.invoice_no IN (SELECT invoice_no FROM invoice_store) THEN NULL ELSE ff.source_file END AS first_file,
+       count(*) AS lines
+FROM file_clean c JOIN first_files f USING (invoice_no) JOIN files ff ON ff.file_seq = f.first_seq
+WHERE c.file_seq > f.first_seq OR c.invoice_no IN (SELECT invoice_no FROM invoice_store)
+GROUP BY c.source_file, c.invoice_no, 3"""
+
+SCORE_AFTER_INGEST = f"""WITH {_INGEST}, {_scores_from('ingested')}
+SELECT customer_id, r, f, m, d, c, r * 10000 + f * 1000 + m * 100 + d * 10 + c AS segment_code FROM final"""
