@@ -186,16 +186,19 @@ def adaboost_classifier(spark: SparkSession, root: str, rounds=(5, 20), k: int =
     data = prep.train.withColumn("label", (F.col("m") - 1).cast("double"))
     classes = classify.n_classes("m")
 
-    def cv_score(n):
-        accs = []
-        for fold in range(k):
-            fit = classify.fit_stump_boost(data.where(F.col("fold_m") != fold), n, classes)
-            held = fit.transform(data.where(F.col("fold_m") == fold))
-            accs.append(held.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0)
-        return sum(accs) / len(accs)
-
-    with ThreadPoolExecutor(max_workers=len(rounds)) as pool:
-        scores = list(pool.map(cv_score, rounds))
+    def fold_scores(fold):
+        # One run of the most rounds per fold; fewer rounds are its prefix.
+        fit = classify.fit_stump_boost(data.where(F.col("fold_m") != fold), max(rounds), classes)
+        held = data.where(F.col("fold_m") == fold)
+        out = []
+        for n in rounds:
+            pred = fit.prefix(n).transform(held)
+            out.append(pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0)
+        return out
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        per_fold = list(pool.map(fold_scores, range(k)))
+    scores = [sum(f[i] for f in per_fold) / k for i in range(len(rounds))]
     best = rounds[max(range(len(rounds)), key=lambda i: scores[i])]
     model = classify.fit_stump_boost(data, best, classes)
     report = classify.test_report(model, prep.test, "m", prep.train_rows, prep.test_rows)
