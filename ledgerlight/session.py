@@ -45,6 +45,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``; a cluster names it. There is no local
     fallback: a machine-local folder would not survive a lost executor."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        # A folder given to SparkContext.setCheckpointDir serves the same purpose.
+        found = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = found.get() if found.isDefined() else None
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
     return root.rstrip("/")
