@@ -2,23 +2,23 @@
 
 import pytest
 
-from ledgerlight.plans import core, reference_sql
+from ledgerlight.plans import core, sql_statements
 from tests.support import assert_frames_equal, duck, spark_frame
 
 CASES = [
-    ("clean_order_lines", core.clean_order_lines, reference_sql.CLEAN_ORDER_LINES, ["source_file", "row_id"]),
-    ("first_prices", core.first_prices, reference_sql.FIRST_PRICES, ["stock_code"]),
-    ("price_tiers", core.price_tiers, reference_sql.PRICE_TIERS, ["stock_code"]),
-    ("line_amounts", core.line_amounts, reference_sql.LINE_AMOUNTS, ["source_file", "row_id"]),
-    ("build_invoices", core.build_invoices, reference_sql.BUILD_INVOICES, ["invoice_no"]),
-    ("order_gaps", core.order_gaps, reference_sql.ORDER_GAPS, ["invoice_no"]),
-    ("data_clock", core.data_clock, reference_sql.DATA_CLOCK, []),
-    ("invoice_month_spend", core.invoice_month_spend, reference_sql.INVOICE_MONTH_SPEND, ["invoice_no"]),
-    ("suspicious_lines", core.suspicious_lines, reference_sql.SUSPICIOUS_LINES, []),
-    ("score_customers", core.score_customers, reference_sql.SCORE_CUSTOMERS, ["customer_id"]),
-    ("customer_profile", core.customer_profile, reference_sql.CUSTOMER_PROFILE, ["customer_id"]),
-    ("score_stored_invoices", core.score_stored_invoices, reference_sql.SCORE_STORED_INVOICES, ["customer_id"]),
-    ("score_customers_as_of", core.score_customers_as_of, reference_sql.SCORE_CUSTOMERS_AS_OF, ["customer_id"]),
+    ("clean_order_lines", core.clean_order_lines, sql_statements.CLEAN_ORDER_LINES, ["source_file", "row_id"]),
+    ("first_prices", core.first_prices, sql_statements.FIRST_PRICES, ["stock_code"]),
+    ("price_tiers", core.price_tiers, sql_statements.PRICE_TIERS, ["stock_code"]),
+    ("line_amounts", core.line_amounts, sql_statements.LINE_AMOUNTS, ["source_file", "row_id"]),
+    ("build_invoices", core.build_invoices, sql_statements.BUILD_INVOICES, ["invoice_no"]),
+    ("order_gaps", core.order_gaps, sql_statements.ORDER_GAPS, ["invoice_no"]),
+    ("data_clock", core.data_clock, sql_statements.DATA_CLOCK, []),
+    ("invoice_month_spend", core.invoice_month_spend, sql_statements.INVOICE_MONTH_SPEND, ["invoice_no"]),
+    ("suspicious_lines", core.suspicious_lines, sql_statements.SUSPICIOUS_LINES, []),
+    ("score_customers", core.score_customers, sql_statements.SCORE_CUSTOMERS, ["customer_id"]),
+    ("customer_profile", core.customer_profile, sql_statements.CUSTOMER_PROFILE, ["customer_id"]),
+    ("score_stored_invoices", core.score_stored_invoices, sql_statements.SCORE_STORED_INVOICES, ["customer_id"]),
+    ("score_customers_as_of", core.score_customers_as_of, sql_statements.SCORE_CUSTOMERS_AS_OF, ["customer_id"]),
 ]
 
 
