@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import pieces
+from ledgerlight.llm import packing, pieces
 from ledgerlight.llm.storage import limit_batches
 
 
@@ -33,3 +33,12 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("piece_text", 256).alias("decoded_sha256"),
     )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens, one row per piece with a checksum of its ids."""
+    documents = read(spark, folder, "documents")
+    packed = packing.pack_documents(documents, tokenizer_file("word_bpe_49k.json"))
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
