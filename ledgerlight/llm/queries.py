@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import packing, pieces
+from ledgerlight.llm import fingerprints, packing, pieces
 from ledgerlight.llm.storage import limit_batches
 
 
@@ -42,3 +42,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Similarity fingerprint of every document and the smallest id in its group of near copies."""
+    found = fingerprints.near_duplicates(read(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
