@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import fingerprints, packing, pieces
+from ledgerlight.llm import fingerprints, packing, pieces, secrets
 from ledgerlight.llm.storage import limit_batches
 
 
@@ -48,3 +48,17 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Similarity fingerprint of every document and the smallest id in its group of near copies."""
     found = fingerprints.near_duplicates(read(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of the three basic kinds."""
+    found = secrets.scan_secrets(read(spark, folder, "documents").select("doc_id", "text"))
+    basic = ("assign", "access", "hex")
+    named = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, basic),
+        F.sha2(named(F.filter("secrets", lambda x: x.kind.isin(*basic))), 256).alias("base_sha256"),
+        named(F.col("secrets")).alias("spans"),
+    )
