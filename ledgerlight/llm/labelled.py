@@ -1,0 +1,28 @@
+"""Bounded samples of labelled texts for training."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def labelled_texts(
+    documents: DataFrame, labels: DataFrame, label: str, rows: int, usable: Column | None = None,
+    key: str = "doc_id", text: str = "text",
+) -> DataFrame:
+    """``text`` and ``label`` (0 or 1) of at most ``rows`` labelled documents.
+
+    The rows drawn are those with the lowest hash of the key, so the same tables give
+    the same sample. Rows without a key, text or label do not count. At most ``rows``
+    small label rows are sent to all executors; the documents stay where they are."""
+    known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
+    if usable is not None:
+        known = known.where(usable)
+    drawn = known.select(key, F.col(label).alias("label")).orderBy(F.xxhash64(key), key, "label").limit(rows)
+    found = documents.select(key, F.col(text).alias("text")).where(F.col(text).isNotNull())
+    return found.join(F.broadcast(drawn), key).select("text", "label")
+
+
+def fold(key: str, folds: int) -> Column:
+    """Fold of a row: CRC32 of the key as text, modulo the number of folds."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds

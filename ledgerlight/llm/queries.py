@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import fingerprints, packing, pieces, secrets
+from ledgerlight.llm import fingerprints, packing, pieces, rules, secrets
+from ledgerlight.llm.labelled import labelled_texts
 from ledgerlight.llm.storage import limit_batches
 
 
@@ -62,3 +63,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(named(F.filter("secrets", lambda x: x.kind.isin(*basic))), 256).alias("base_sha256"),
         named(F.col("secrets")).alias("spans"),
     )
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word statistics of every document and whether the quality rules keep it."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    labelled = labelled_texts(documents, read(spark, folder, "labels"), "quality", rules.TRAIN_ROWS)
+    judged = rules.apply_rules(documents, rules.fit_rules(labelled))
+    return judged.select("doc_id", *rules.COUNTS, "base_failed", "kept", "good")
