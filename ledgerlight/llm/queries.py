@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import fingerprints, packing, pieces, rules, secrets
-from ledgerlight.llm.labelled import labelled_texts
+from ledgerlight.llm import fingerprints, packing, pieces, rules, secrets, voting
+from ledgerlight.llm.labelled import fold, labelled_texts
 from ledgerlight.llm.storage import limit_batches
 
 
@@ -71,3 +71,12 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labelled = labelled_texts(documents, read(spark, folder, "labels"), "quality", rules.TRAIN_ROWS)
     judged = rules.apply_rules(documents, rules.fit_rules(labelled))
     return judged.select("doc_id", *rules.COUNTS, "base_failed", "kept", "good")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of good quality of every document; a quarter of the labels is kept out of the training."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 4) == 2
+    labelled = labelled_texts(documents, read(spark, folder, "labels"), "quality", voting.TRAIN_ROWS, ~held_out)
+    scored = voting.score_quality(documents, voting.fit_voters(labelled))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.col("good").cast("int").alias("predicted"))
