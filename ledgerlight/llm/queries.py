@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import fingerprints, packing, pieces, rules, secrets, voting
+from ledgerlight.llm import fingerprints, packing, pieces, rules, secrets, toxicity, voting
 from ledgerlight.llm.labelled import fold, labelled_texts
 from ledgerlight.llm.storage import limit_batches
 
@@ -80,3 +80,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labelled = labelled_texts(documents, read(spark, folder, "labels"), "quality", voting.TRAIN_ROWS, ~held_out)
     scored = voting.score_quality(documents, voting.fit_voters(labelled))
     return scored.select("doc_id", held_out.alias("held_out"), "score", F.col("good").cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is toxic; a fifth of the labels is kept out of the training."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 5) == 0
+    labelled = labelled_texts(documents, read(spark, folder, "labels"), "toxic", toxicity.TRAIN_ROWS, ~held_out)
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(labelled))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.col("toxic").cast("int").alias("predicted"))

@@ -22,6 +22,7 @@ TRAIN_ROWS = 4000
 BUCKETS = 4096
 TERMS = BUCKETS + 1  # the last one: share of words that repeat the word before, squared, in percent
 REPEAT_WEIGHT = 15.0
+SHORT_WORDS = 20  # added to a text's words, so that one repeat in a short text says little
 DIMENSIONS = 48
 NEIGHBOURS = 25
 KEEP_SCORE = 0.7
@@ -37,7 +38,7 @@ def term_counts(texts: list[str]) -> np.ndarray:
         hashes = points[:-2] * _MIX[0] ^ points[1:-1] * _MIX[1] ^ points[2:] * _MIX[2]
         row[:BUCKETS] = np.bincount((hashes * np.uint32(0xC2B2AE35)) >> np.uint32(20), minlength=BUCKETS)
         words = text.split()
-        row[BUCKETS] = 100 * (sum(map(eq, words, words[1:])) / max(len(words), 1)) ** 2
+        row[BUCKETS] = 100 * (sum(map(eq, words, words[1:])) / (len(words) + SHORT_WORDS)) ** 2
     return counts
 
 
