@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import fingerprints, packing, pieces, rules, secrets, toxicity, voting
+from ledgerlight.llm import fingerprints, packing, pages, pieces, rules, secrets, toxicity, voting
 from ledgerlight.llm.labelled import fold, labelled_texts
 from ledgerlight.llm.storage import limit_batches
 
@@ -89,3 +89,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labelled = labelled_texts(documents, read(spark, folder, "labels"), "toxic", toxicity.TRAIN_ROWS, ~held_out)
     scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(labelled))
     return scored.select("doc_id", held_out.alias("held_out"), "score", F.col("toxic").cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every stored web page."""
+    stored = read(spark, folder, "pages")
+    found = pages.extract_text(stored, pages.fit_weights(pages.training_pages(stored)))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
