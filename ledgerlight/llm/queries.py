@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import fingerprints, packing, pages, pieces, rules, secrets, toxicity, voting
+from ledgerlight.llm import fingerprints, forest, packing, pages, pieces, rules, secrets, toxicity, voting
 from ledgerlight.llm.labelled import fold, labelled_texts
 from ledgerlight.llm.storage import limit_batches
 
@@ -96,3 +96,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     stored = read(spark, folder, "pages")
     found = pages.extract_text(stored, pages.fit_weights(pages.training_pages(stored)))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every embedding whose id is divisible by 100."""
+    embeddings = read(spark, folder, "embeddings")
+    return forest.nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"))
