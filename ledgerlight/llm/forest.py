@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlight.llm.samples import draw
 from ledgerlight.llm.storage import Workspace
 
 TREES = 24
@@ -115,8 +116,7 @@ def nearest_neighbours(
     spark = df.sparkSession
     space = Workspace(spark, "neighbours")
     rows = space.keep(usable_vectors(df, key, vector).distinct(), "rows")
-    drawn = rows.select(F.xxhash64("key").alias("draw"), "vector").orderBy("draw").limit(SAMPLE_ROWS)
-    vectors = [r.vector for r in drawn.collect()]
+    vectors = [r.vector for r in draw(rows, "key", SAMPLE_ROWS).collect()]
     lengths = [len(v) for v in vectors]
     width = max(sorted(set(lengths)), key=lengths.count, default=1)
     sample = np.array([v for v in vectors if len(v) == width], float).reshape(-1, width)

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.llm.samples import draw
+
 TRAIN_PAGES = 300
 UNKNOWN_TAG = -0.3
 
@@ -166,8 +168,7 @@ def _overlap(events: list[Event], marked: tuple[int, int], found: tuple[int, int
 
 def training_pages(pages: DataFrame, key: str = "page_id", page: str = "html", rows: int = TRAIN_PAGES) -> list[str]:
     """The pages with the lowest hash of their key, at most ``rows``."""
-    drawn = pages.where(F.col(page).isNotNull()).select(F.xxhash64(key).alias("draw"), key, page)
-    return [r[page] for r in drawn.orderBy("draw", key).limit(rows).collect()]
+    return [r[page] for r in draw(pages.where(F.col(page).isNotNull()).select(key, page), key, rows).collect()]
 
 
 def extract_text(df: DataFrame, weights: dict[str, float], page: str = "html") -> DataFrame:

@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import fingerprints, forest, packing, pages, pieces, rules, secrets, toxicity, voting
-from ledgerlight.llm.labelled import fold, labelled_texts
+from ledgerlight.llm import fingerprints, forest, packing, pages, pieces, rules, secrets, sharding, toxicity, voting
+from ledgerlight.llm.samples import fold, labelled_texts
 from ledgerlight.llm.storage import limit_batches
 
 
@@ -102,3 +102,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every embedding whose id is divisible by 100."""
     embeddings = read(spark, folder, "embeddings")
     return forest.nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"))
+
+
+def even_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of equal row counts, equal texts together where possible."""
+    dealt = sharding.balanced_shards(read(spark, folder, "documents"))
+    fixed = {"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")}
+    return dealt.withColumns(fixed).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
