@@ -40,7 +40,9 @@ def fit_score_models(spark: SparkSession, root: str, grid: dict | None = None):
     """Tune and fit the five boosted score models and save them with their
     scaler, feature order and training date (marker written last)."""
     prep = prepared(spark, root)
-    models, reports = classify.train_targets(prep, classify.boosted, grid or classify.BOOST_GRID)
+    models, reports = classify.train_targets(
+        prep, classify.boosted, grid or classify.BOOST_GRID, search=lambda: classify.boosted(rounds=classify.SEARCH_ROUNDS)
+    )
     bundle = classify.ScoreModels(models, prep.stats, prep.trained_at)
     path = model_path(spark, root)
     bundle.save(path)
@@ -71,13 +73,13 @@ def train_score_models(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, TRAIN_SCHEMA)
 
 
-def staged_search(spark: SparkSession, root: str, stages=None, targets=("m",), rounds: int = 10) -> DataFrame:
-    """Greedy staged tuning per score; one row per (target, stage, candidate).
+def staged_search(
+    spark: SparkSession, root: str, stages=classify.STAGED_GRID, targets=config.SCORE_TARGETS, rounds: int = 3
+) -> DataFrame:
+    """Greedy staged tuning of all five scores; one row per (target, stage, candidate).
 
-    The default stages are a reduced version of the full search in
-    ``classify.STAGED_GRID`` (pass ``stages`` to run that)."""
+    Candidates are compared at ``rounds`` boosting rounds."""
     prep = prepared(spark, root)
-    stages = stages or [{"maxDepth": [3, 5]}, {"stepSize": [0.05, 0.1]}]
     with ThreadPoolExecutor(max_workers=len(targets)) as pool:
         parts = list(pool.map(lambda t: classify.staged_search(prep, t, stages, rounds=rounds), targets))
     rows = [(r["target"], r["stage"], r["params"], r["cv_accuracy"]) for part in parts for r in part]

@@ -4,7 +4,7 @@ behind it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight import config
@@ -56,15 +56,15 @@ def basket_quantities(spark: SparkSession, root: str) -> DataFrame:
 
 def basket_discounts(spark: SparkSession, root: str) -> DataFrame:
     """Invoice x product summed discount rates, non-zero cells only."""
-    priced = core.priced_lines(spark, root)
-    return history.basket_discounts(history.weighted_deciles(history.price_deciles(priced)), priced)
+    deciled = history.price_deciles(core.priced_lines(spark, root))
+    return history.basket_discounts(history.weighted_deciles(deciled, keep=["invoice_no", "stock_code"]))
 
 
 def purchase_history(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's five latest invoices flattened into 125 columns."""
     priced = core.priced_lines(spark, root)
-    weighted = history.weighted_deciles(history.price_deciles(priced))
-    return history.purchase_history(weighted, priced, history.invoice_summary(priced))
+    weighted = history.weighted_deciles(history.price_deciles(priced), keep=["invoice_no", "total_x"])
+    return history.purchase_history(weighted, history.invoice_summary(priced))
 
 
 def invoice_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -76,8 +76,7 @@ def invoice_rollup_by_spec(spark: SparkSession, root: str, spec=None) -> DataFra
     """Per-invoice roll-up driven by a column -> aggregate map."""
     spec = spec or {"total": "sum", "customer_id": "mean", "invoice_ts": "min"}
     lines = core.priced_lines(spark, root).withColumn("total", F.col("total_x").cast("double"))
-    out = history.rollup_by_spec(lines, "invoice_no", spec)
-    return out.select("invoice_no", "total", "customer_id_mean", "invoice_ts")
+    return history.rollup_by_spec(lines, "invoice_no", spec)
 
 
 def suspicious_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -120,15 +119,15 @@ def _revenue(group_col, name: str, inv: DataFrame) -> DataFrame:
 
 
 def sales_by_day_of_month(spark: SparkSession, root: str) -> DataFrame:
-    return _revenue(F.dayofmonth("invoice_ts"), "day", core.invoice_rows(spark, root)).select("day", "revenue", "invoices")
+    return _revenue(F.dayofmonth("invoice_ts"), "day", core.built_invoices(spark, root)).select("day", "revenue", "invoices")
 
 
 def sales_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return _revenue(F.hour("invoice_ts"), "hour", core.invoice_rows(spark, root)).select("hour", "revenue", "invoices")
+    return _revenue(F.hour("invoice_ts"), "hour", core.built_invoices(spark, root)).select("hour", "revenue", "invoices")
 
 
 def sales_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    inv = core.invoice_rows(spark, root)
+    inv = core.built_invoices(spark, root)
     return inv.groupBy(F.weekday("invoice_ts").alias("weekday")).agg(
         F.first(weekday_label("invoice_ts")).alias("label"),
         F.sum(F.col("total").cast("decimal(18,4)")).cast("double").alias("revenue"),
@@ -138,7 +137,7 @@ def sales_by_weekday(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_by_month(spark: SparkSession, root: str) -> DataFrame:
-    inv = core.invoice_rows(spark, root)
+    inv = core.built_invoices(spark, root)
     tagged = inv.select(
         "total",
         F.inline(
@@ -156,7 +155,7 @@ def sales_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def savings_by_month(spark: SparkSession, root: str) -> DataFrame:
-    inv = core.invoice_rows(spark, root)
+    inv = core.built_invoices(spark, root)
     start = F.trunc(F.to_date("invoice_ts"), "month")
     agg = inv.groupBy(start.alias("month_start")).agg(
         F.sum(F.col("savings").cast("decimal(18,4)")).cast("double").alias("savings_sum"),
@@ -177,7 +176,7 @@ def savings_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def savings_by_tier(spark: SparkSession, root: str) -> DataFrame:
-    inv = core.invoice_rows(spark, root)
+    inv = core.built_invoices(spark, root)
     tiers = range(1, config.PRICE_TIERS + 1)
     agg = inv.agg(
         *[F.avg(f"tier_savings_{i}").alias(f"m{i}") for i in tiers],
@@ -188,7 +187,7 @@ def savings_by_tier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shipments_by_month(spark: SparkSession, root: str) -> DataFrame:
-    inv = core.invoice_rows(spark, root).where(F.col("cancelled_amount") == 0)
+    inv = core.built_invoices(spark, root).where(F.col("cancelled_amount") == 0)
     return inv.groupBy(F.month("invoice_ts").alias("month")).agg(F.count(F.lit(1)).alias("shipments"))
 
 
@@ -294,14 +293,11 @@ def tag_invoices_with_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_sizes(spark: SparkSession, root: str) -> DataFrame:
-    scores = core.score_customers(spark, root)
-    total = scores.agg(F.count(F.lit(1)).alias("_all"))
-    return (
-        scores.groupBy("segment_code")
-        .agg(F.count(F.lit(1)).alias("customers"))
-        .crossJoin(F.broadcast(total))
-        .select("segment_code", "customers", (F.col("customers") / F.col("_all")).alias("share"))
-    )
+    """Customers in each segment code, and their share of all scored customers."""
+    sizes = core.score_customers(spark, root).groupBy("segment_code").agg(F.count(F.lit(1)).alias("customers"))
+    # There are at most 768 codes, so one task can add them up.
+    everyone = F.sum("customers").over(Window.partitionBy(F.lit(0)))
+    return sizes.withColumn("share", F.col("customers") / everyone)
 
 
 def rarest_segments(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -330,9 +326,3 @@ def pair_density(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
     long = binned.select("m", F.inline(F.array(*pairs)))
     return long.groupBy("m", "x", "y", "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("customers"))
 
-
-def publish_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The rows publish_scores writes: scores with the date of the data clock."""
-    inv = core.invoice_rows(spark, root)
-    scored = core.scores_of(inv)
-    return scored.select("customer_id", "r", "f", "m", "d", "c", F.to_date("anchor").alias("as_of"))

@@ -68,11 +68,3 @@ def materialize(df, name: str):
     df.write.parquet(path)
     return spark.read.parquet(path)
 
-
-def reuse(df):
-    """Keep ``df`` in executor memory (spilling to disk) for a job that reads
-    it from several branches: one computation feeds anchors, aggregates and
-    rankings. A lost executor recomputes only its partitions from lineage."""
-    from pyspark import StorageLevel
-
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
