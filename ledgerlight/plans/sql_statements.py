@@ -519,3 +519,63 @@ GROUP BY c.source_file, c.invoice_no, 3"""
 
 SCORE_AFTER_INGEST = f"""WITH {_INGEST}, {_scores_from('ingested')}
 SELECT customer_id, r, f, m, d, c, r * 10000 + f * 1000 + m * 100 + d * 10 + c AS segment_code FROM final"""
+
+
+# ---- customers, products and baskets ----------------------------------------------------
+
+BASKET_DISCOUNTS = f"""WITH {_CLEAN}, {_PRICES}, {_PRICED}
+SELECT invoice_no, stock_code, sum((unit_price - first_price) / first_price) AS discount_rate
+FROM priced GROUP BY ALL HAVING sum((unit_price - first_price) / first_price) <> 0"""
+
+INVOICE_LINES = """
+SELECT source_file, loaded_at, row_id, invoice_no, stock_code, description, quantity, invoice_ts,
+       unit_price, customer_id, country
+FROM order_lines
+WHERE invoice_no = (SELECT invoice_no FROM order_lines GROUP BY invoice_no ORDER BY count(*) DESC, invoice_no LIMIT 1)"""
+
+LATE_INVOICE_LINES = f"""WITH genuine AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY invoice_no, stock_code, description, quantity, invoice_ts, unit_price, customer_id, country
+           ORDER BY loaded_at, source_file, row_id) AS copy_no
+  FROM order_lines
+  WHERE country = 'United Kingdom' AND customer_id IS NOT NULL AND stock_code NOT IN {_FEES} AND unit_price >= 0.01
+),
+placed AS (
+  SELECT *, rank() OVER (PARTITION BY invoice_no ORDER BY loaded_at, source_file) AS file_rank,
+         first_value(source_file) OVER (PARTITION BY invoice_no ORDER BY loaded_at, source_file) AS kept_file
+  FROM genuine WHERE copy_no = 1
+)
+SELECT source_file, loaded_at, row_id, invoice_no, stock_code, description, quantity, invoice_ts, unit_price,
+       customer_id, country, unit_price * quantity AS amount, kept_file
+FROM placed WHERE file_rank > 1 AND invoice_no NOT IN (SELECT invoice_no FROM invoice_store)"""
+
+COHORT_RETENTION = f"""WITH {_INGEST},
+bought AS (
+  SELECT customer_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS month, CAST(total AS DECIMAL(18,4)) AS total
+  FROM ingested WHERE NOT starts_with(invoice_no, 'C')
+),
+firsts AS (SELECT customer_id, min(month) AS cohort_month FROM bought GROUP BY customer_id),
+grid AS (
+  SELECT cohort_month, cohort_size,
+         CAST(unnest(generate_series(cohort_month, (SELECT max(month) FROM bought), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY cohort_month)
+)
+SELECT g.cohort_month, g.month, CAST(date_diff('month', g.cohort_month, g.month) AS INTEGER) AS months_since, cohort_size,
+       count(DISTINCT b.customer_id) AS active, count(DISTINCT b.customer_id) / cohort_size AS retention,
+       CAST(coalesce(sum(b.total), 0) AS DOUBLE) AS revenue
+FROM grid g LEFT JOIN (SELECT * FROM bought JOIN firsts USING (customer_id)) b
+  ON b.cohort_month = g.cohort_month AND b.month = g.month
+GROUP BY g.cohort_month, g.month, cohort_size"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""WITH {_CLEAN},
+items AS (SELECT DISTINCT invoice_no, stock_code FROM clean WHERE is_cancel = 0 AND quantity > 0),
+counts AS (SELECT stock_code, count(*) AS n FROM items GROUP BY stock_code),
+pairs AS (
+  SELECT a.stock_code AS product_a, b.stock_code AS product_b, count(*) AS together,
+         (SELECT count(DISTINCT invoice_no) FROM items) AS baskets
+  FROM items a JOIN items b ON a.invoice_no = b.invoice_no AND a.stock_code < b.stock_code GROUP BY ALL
+)
+SELECT product_a, product_b, together, a.n AS count_a, b.n AS count_b, together / baskets AS support,
+       together / a.n AS confidence_ab, together / b.n AS confidence_ba, together * baskets / (a.n * b.n) AS lift
+FROM pairs JOIN counts a ON a.stock_code = product_a JOIN counts b ON b.stock_code = product_b
+WHERE 1000 * together >= baskets"""

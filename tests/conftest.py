@@ -13,7 +13,6 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         # Tests run on one machine, so a scratch folder stands in for the shared one.
         folder = tempfile.mkdtemp(prefix="ledgerlight-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
