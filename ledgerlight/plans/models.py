@@ -38,24 +38,29 @@ def model_path(spark: SparkSession, root: str) -> str:
 
 def fit_score_models(spark: SparkSession, root: str, grid: dict | None = None):
     """Tune and fit the five boosted score models and save them with their
-    scaler, feature order and training date (marker written last)."""
+    scaler, feature order and training date.
+
+    Every training gets a folder of its own, whose marker is written last: readers
+    keep the models they have, and later ones find the newest complete set."""
     prep = prepared(spark, root)
     models, reports = classify.train_targets(
         prep, classify.boosted, grid or classify.BOOST_GRID, search=lambda: classify.boosted(rounds=classify.SEARCH_ROUNDS)
     )
     bundle = classify.ScoreModels(models, prep.stats, prep.trained_at)
-    path = model_path(spark, root)
-    bundle.save(path)
-    spark.createDataFrame([("ok",)], "m string").write.mode("overwrite").text(f"{path}/_READY")
+    folder = model_path(spark, root)
+    version = (state.latest_version(spark, folder) or 0) + 1
+    bundle.save(state.version_path(folder, version))
+    state.commit_version(spark, folder, version, {})
     return bundle, reports, prep
 
 
 def load_score_models(spark: SparkSession, root: str) -> classify.ScoreModels:
     """The saved models; refuses when none have been trained."""
-    path = model_path(spark, root)
-    if not state.exists(spark, f"{path}/_READY"):
+    folder = model_path(spark, root)
+    version = state.latest_version(spark, folder)
+    if version is None:
         raise RuntimeError("no trained score models: run train_score_models first")
-    return classify.ScoreModels.load(spark, path)
+    return classify.ScoreModels.load(spark, state.version_path(folder, version))
 
 
 def score_models(spark: SparkSession, root: str) -> classify.ScoreModels:

@@ -1,9 +1,14 @@
 """Tuning on small invented tables."""
 
+import datetime as dt
+
 import numpy as np
+import pytest
 from pyspark.ml.linalg import Vectors
 
 from ledgerlight.ml import classify
+from ledgerlight.plans import models
+from ledgerlight.sources import state
 
 
 def _table(spark):
@@ -28,3 +33,19 @@ def test_a_stump_no_better_than_chance_is_left_out(spark):
     table = _table(spark).selectExpr("features", "cast(m - 1 as double) label")
     fitted = classify.fit_stump_boost(table, 4, 2)
     assert len(fitted.stumps) >= 1 and all(alpha > 0 for alpha in fitted.alphas)
+
+
+def test_prediction_is_refused_before_training(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="no trained score models"):
+        models.load_score_models(spark, str(tmp_path))
+
+
+def test_newest_complete_models_are_loaded(spark, tmp_path):
+    table, root = _table(spark), str(tmp_path)
+    folder, stats = models.model_path(spark, root), spark.createDataFrame([(0.0,)], "mean_0 double")
+    for version, rounds in ((1, 1), (2, 2), (3, 3)):
+        fitted = classify.boosted(rounds=rounds).fit(table.selectExpr("features", "cast(m - 1 as double) label"))
+        classify.ScoreModels({"m": fitted}, stats, dt.datetime(2023, 1, version)).save(state.version_path(folder, version))
+        if version < 3:  # the third training stopped before its marker
+            state.commit_version(spark, folder, version, {})
+    assert models.load_score_models(spark, root).trained_at == dt.datetime(2023, 1, 2)
