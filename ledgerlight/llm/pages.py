@@ -26,13 +26,15 @@ UNKNOWN_TAG = -0.3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|textarea|title|xmp)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"""|<(?P<raw>script|style|textarea|title|xmp)\b(?!(?:[^>]*[\s"'])?/>)[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^"'>])*+)>"""
     r"|</?[a-z][^>]*>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+# A slash at the end of an unquoted value belongs to the value.
+_SLASH_IN_VALUE = re.compile(r"""=\s*[^\s"'=]*/\Z""")
 _WORD_PARTS = re.compile("[a-z0-9]+")
 
 # Tags that end one block of text and begin another.
@@ -55,7 +57,22 @@ DROPPED_NAMES = frozenset(
 )
 # Words that mark a layout around everything, whatever else its name says.
 LAYOUT_NAMES = frozenset("container has layout page with without wrapper".split())
-VOID = frozenset("area base br col hr img input link meta param source track wbr".split())
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements without content if their tag ends in a slash.
+SLASH_CLOSED = frozenset("audio canvas iframe math object script style svg textarea title video xmp".split())
+# Elements whose end tag may be left out: what each start tag ends. A block also ends an open paragraph.
+_CELLS, _ROWS = ("td", "th"), ("caption", "colgroup", "td", "th", "tr")
+_SECTIONS = (*_ROWS, "tbody", "tfoot", "thead")
+ENDED_BY = {
+    "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "rt": ("rt", "rp"), "rp": ("rt", "rp"),
+    "td": _CELLS, "th": _CELLS, "tr": _ROWS, "tbody": _SECTIONS, "tfoot": _SECTIONS, "thead": _SECTIONS,
+}
+# A tag inside one of these does not end an element around it.
+_FENCES = ("button", "caption", "object", "table", "td", "template", "th")
+_FENCES_OF = {"li": (*_FENCES, "menu", "ol", "ul"), "dt": (*_FENCES, "dl"), "dd": (*_FENCES, "dl")}
+_FENCES_OF |= dict.fromkeys((*_SECTIONS, "table"), ("table",))
+# Their end tags also end what is still open inside.
+_ENCLOSING = BLOCKS | DROPPED | {"colgroup", "html", "ruby", "td", "th"}
 _OUTER = frozenset(("html", "body", "main", "article"))
 
 
@@ -66,6 +83,60 @@ class Event(NamedTuple):
     text: str
 
 
+class OpenElements:
+    """The elements open at a place of a page, outermost first."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []  # empty for one that ended before the elements inside it
+        self.places: dict[str, list[int]] = {}
+
+    def _nearest(self, name: str) -> int:
+        places = self.places.get(name)
+        return places[-1] if places else -1
+
+    def _end_from(self, place: int) -> None:
+        while len(self.names) > place:
+            if name := self.names.pop():
+                self.places[name].pop()
+
+    def _end_left_out(self, ended: tuple[str, ...], fences: tuple[str, ...]) -> None:
+        fence = max(map(self._nearest, fences))
+        self._end_from(min((p for p in map(self._nearest, ended) if p > fence), default=len(self.names)))
+
+    def before_start(self, name: str) -> None:
+        """End the elements that the start tag ``name`` ends."""
+        if name in ENDED_BY:
+            self._end_left_out(ENDED_BY[name], _FENCES_OF.get(name, _FENCES))
+        if name in BLOCKS:
+            self._end_left_out(("p",), _FENCES)
+
+    def start(self, name: str) -> int:
+        """Open an element and return its place."""
+        self.places.setdefault(name, []).append(len(self.names))
+        self.names.append(name)
+        return len(self.names) - 1
+
+    def end(self, name: str) -> None:
+        """End the innermost open ``name``, unless it lies outside the table cell or the like."""
+        place = self._nearest(name)
+        if place < 0 or place < max(map(self._nearest, _FENCES_OF.get(name, _FENCES))):
+            return
+        if name in _ENCLOSING:
+            self._end_from(place)
+        else:
+            self.names[place] = ""
+            self.places[name].pop()
+
+    def holds(self, place: int) -> bool:
+        return place < len(self.names) and self.names[place] != ""
+
+
+def _has_no_content(name: str, attributes: str) -> bool:
+    if name in VOID:
+        return True
+    return name in SLASH_CLOSED and attributes.endswith("/") and not _SLASH_IN_VALUE.search(attributes)
+
+
 def _is_dropped(name: str, attributes: str, in_article: bool) -> bool:
     if name in DROPPED or (name == "header" and not in_article):
         return True
@@ -77,31 +148,36 @@ def _is_dropped(name: str, attributes: str, in_article: bool) -> bool:
 
 def read_page(page: str) -> list[Event]:
     """Texts and tags of a page in order, without the parts that declare themselves to be no content."""
-    events, at, inside, depth, articles = [], 0, "", 0, 0
+    events, at, articles = [], 0, 0
+    elements, dropped, dropped_name = OpenElements(), -1, ""
     for m in _TOKEN.finditer(page):
-        if not inside and m.start() > at:
+        if dropped < 0 and m.start() > at:
             events.append(Event("", html.unescape(page[at : m.start()])))
         at = m.end()
         name = (m["name"] or "").lower()
         if not name:
             continue
-        if inside:
-            if inside == "p" and name in BLOCKS:  # a paragraph ends where the next block begins
-                inside = ""
-            elif name == inside:
-                depth += -1 if m["end"] else 1
-                if not depth:
-                    inside = ""
-                continue
-            else:
+        if m["end"]:
+            elements.end(name)
+        else:
+            elements.before_start(name)
+        if dropped >= 0 and not elements.holds(dropped):
+            dropped = -1
+            if m["end"] and name == dropped_name != "p":  # the end of a paragraph also ends the text before it
                 continue
+        empty = not m["end"] and _has_no_content(name, m["attributes"])
+        place = elements.start(name) if not m["end"] and not empty else -1
+        if dropped >= 0:
+            continue
         if name in ("article", "main"):
             articles = max(0, articles + (-1 if m["end"] else 1))
-        if not m["end"] and name not in VOID and _is_dropped(name, m["attributes"], articles > 0):
-            inside, depth = name, 1
+        if empty and name in DROPPED | SLASH_CLOSED:
+            continue
+        if place >= 0 and _is_dropped(name, m["attributes"], articles > 0):
+            dropped, dropped_name = place, name
             continue
         events.append(Event(("/" if m["end"] else "") + name, ""))
-    if not inside and at < len(page):
+    if dropped < 0 and at < len(page):
         events.append(Event("", html.unescape(page[at:])))
     return events
 

@@ -1,3 +1,5 @@
+import pytest
+
 from ledgerlight.llm import pages
 
 # An invented page with every kind of part that is no article text.
@@ -34,3 +36,23 @@ def test_odd_pages(spark):
     for text, expected in zip(extracted(spark, odd, {}), want):
         assert expected is None or text == expected
     assert extracted(spark, [], {}) == []
+
+
+@pytest.mark.parametrize(
+    "source, want",
+    [
+        ("<p>one</p><embed src=a><p>two</p>", "one\n\ntwo"),
+        ('<p>one</p><svg class="icon"/><p>two</p>', "one\n\ntwo"),
+        ("<p>one</p><svg><title/><path d='M0'/></svg><p>two</p>", "one\n\ntwo"),
+        ('<p>one</p><iframe src="a" /><p>two</p>', "one\n\ntwo"),
+        ("<p>one</p><object data=/a/>old</object><p>two</p>", "one\n\ntwo"),
+        ("<ul><li>one<li class=ad>buy<ul><li>now</ul>!<li>two</ul><p>three", "one\n\ntwo\n\nthree"),
+        ("<ul><li>one<li class=ad>buy</ul><p>two", "one\n\ntwo"),
+        ("<dl><dt>one<dd class=ad>buy<dt>two<dd>three<dt class=ad>buy</dl><p>four", "one\n\ntwo\n\nthree\n\nfour"),
+        ("<table><tr><td>one<td class=ad>buy<td>two<tr class=ad><td>buy<tr><td>three</table>four", "one two\n\nthree\n\nfour"),
+        ("<table><tr><td>one<td class=ad><table><tr><td>buy</table>now</table><p>two", "one\n\ntwo"),
+        ("<div>one<a class=share><div>Share</a></div></div><p>two", "one\n\ntwo"),
+    ],
+)
+def test_text_after_a_dropped_element_without_end_tag(source, want):
+    assert pages.region_text(pages.read_page(source)) == want
