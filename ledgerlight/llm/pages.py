@@ -31,8 +31,8 @@ _TOKEN = re.compile(
     r"|</?[a-z][^>]*>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 # A slash at the end of an unquoted value belongs to the value.
 _SLASH_IN_VALUE = re.compile(r"""=\s*[^\s"'=]*/\Z""")
 _WORD_PARTS = re.compile("[a-z0-9]+")
@@ -55,6 +55,15 @@ DROPPED_NAMES = frozenset(
     "notification pager pagination popup promo promotion related replies respond search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that only say which piece of such a part it is.
+PIECE_NAMES = frozenset(
+    "area articles bar block bottom box button buttons div form gpt inner left links list outer panel posts "
+    "right section slot top unit widgets".split()
+)
+# Elements whose id can name such a part; other ids are link targets, named after the text they mark.
+ID_PARTS = frozenset("center div ol section table td ul".split())
+# Parts of a text: one word of a longer name, such as "related-work", does not tell what they are.
+TEXT_PARTS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 # Words that mark a layout around everything, whatever else its name says.
 LAYOUT_NAMES = frozenset("container has layout page with without wrapper".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -142,8 +151,24 @@ def _is_dropped(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if name in _OUTER or not attributes:
         return False
-    parts = {p for found in _NAMES.findall(attributes) for p in _WORD_PARTS.findall("".join(found).lower())}
-    return bool(parts & DROPPED_NAMES and not parts & LAYOUT_NAMES) or bool(_HIDDEN.search(attributes))
+    values: dict[str, str] = {}
+    for key, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(key.lower(), "".join(value).lower())
+    if "hidden" in values or values.get("aria-hidden") == "true" or _NO_DISPLAY.search(values.get("style", "")):
+        return True
+    kinds = [set(_WORD_PARTS.findall(kind)) for key in ("class", "role") for kind in values.get(key, "").split()]
+    own_id = set(_WORD_PARTS.findall(values.get("id", "")))
+    if any(kind & LAYOUT_NAMES for kind in (*kinds, own_id)):
+        return False
+    is_section = name == "section" or {"section"} in kinds
+    if name in ID_PARTS and not (is_section and in_article) and _names_dropped(own_id):
+        return True
+    return any(_names_dropped(kind) if name in TEXT_PARTS else kind & DROPPED_NAMES for kind in kinds)
+
+
+def _names_dropped(words: set[str]) -> bool:
+    """Whether a whole name, not just a word of it, stands for a part that is no text."""
+    return bool(words & DROPPED_NAMES) and all(w in DROPPED_NAMES or w in PIECE_NAMES or w.isdigit() for w in words)
 
 
 def read_page(page: str) -> list[Event]:

@@ -56,3 +56,34 @@ def test_odd_pages(spark):
 )
 def test_text_after_a_dropped_element_without_end_tag(source, want):
     assert pages.region_text(pages.read_page(source)) == want
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<section id="related-work">kept</section>',
+        '<section id="search">kept</section>',
+        '<section class="social-impact">kept</section>',
+        '<div class="section" id="notices">kept</div>',
+        '<div id="share-prices">kept</div>',
+        '<h2 id="social-impact">kept</h2>',
+        '<h2><span id="Comments">kept</span></h2>',
+        '<a title="The hidden valley">kept</a>',
+        '<a title="display: none" data-id="ad">kept</a>',
+        """<p title='class="ad"'>kept</p>""",
+    ],
+)
+def test_article_parts_with_common_words_in_their_names_stay(part):
+    assert pages.region_text(pages.read_page(f"<article>{part}</article>")) == "kept"
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<p hidden>gone</p>", '<p class=x HIDDEN="">gone</p>', '<p aria-hidden="true">gone</p>',
+        '<p style="color:red; display: none">gone</p>', '<div id="related-posts">gone</div>', '<div id="ad-slot-3">gone</div>',
+        '<section class="related">gone</section>', '<div class="social-links big">gone</div>', '<div role="search">gone</div>',
+    ],
+)
+def test_parts_that_are_no_text_go(part):
+    assert pages.region_text(pages.read_page(f"<article>{part}</article>")) == ""
