@@ -2,11 +2,12 @@
 
 Documents with equal texts are linked. Each starts in a shard drawn from its key;
 in every round, groups of linked documents move towards the shard that already
-holds most of their group, as far as that shard has room. A last step moves as few
-documents as it takes to make the shards equal in rows.
+holds most of their group, as far as that shard has room. Where full shards leave
+groups apart, all groups are laid end to end instead and cut only where a shard ends.
+A last step moves as few documents as it takes to make the shards equal in rows.
 
-All documents of one group that started in the same shard move together, so the
-rounds work on one row per group and starting shard, however large a group is."""
+The documents of one group that started in the same part of a shard move together, so
+the rounds work on a bounded number of rows per group, however large a group is."""
 
 from __future__ import annotations
 
@@ -16,7 +17,10 @@ from pyspark.sql import functions as F
 from ledgerlight.llm.storage import Workspace
 
 SHARDS = 40
+# Rounds of moves; groups still apart after them are laid out anew.
 ROUNDS = 12
+# Parts of a shard whose documents move together.
+PARTS = 64
 # Moves into a shard are admitted in lots, drawn anew in every round.
 LOTS = 1024
 # Rows that one task numbers.
@@ -56,7 +60,47 @@ def _propagate(cells: DataFrame, room: int, shards: int, space: Workspace) -> Da
         if cells.where("moved").isEmpty():
             break
         cells = cells.drop("moved")
-    return cells.select(*group, "home", "shard")
+    return cells.select(*group, "home", "n", "shard")
+
+
+def _apart(cells: DataFrame, room: int) -> int:
+    """Shards that groups take beyond the fewest that can hold them, plus linked rows beyond the room of a shard."""
+    held = cells.groupBy("a", "b", "shard").agg(F.sum("n").alias("n"))
+    groups = held.groupBy("a", "b").agg(F.count("*").alias("shards"), F.sum("n").alias("all"))
+    extra = groups.agg(F.sum(F.col("shards") - F.ceil(F.col("all") / room))).first()[0] or 0
+    return int(extra) + sum(max(0, r.n - room) for r in held.groupBy("shard").agg(F.sum("n").alias("n")).collect())
+
+
+def _lay_out(cells: DataFrame, room: int, shards: int, space: Workspace) -> DataFrame:
+    """Lay all groups end to end over the shards, those larger than a shard first.
+
+    Only a group at the end of a shard is cut, and it moves as a whole to a shard
+    that still has room for it, if there is one."""
+    group = ["a", "b"]
+    sizes = cells.groupBy(*group).agg(F.sum("n").alias("all"))
+    count, total, widest = cells.agg(F.count("*"), F.sum("n"), F.max("n")).first()
+    lots = -(-count // RANK_ROWS)
+    # Where places are to spare, the last cell of a shard fits in whole.
+    step = max(room - widest + 1, -(-total // shards))
+    lot = F.when(F.col("all") > room, F.lit(-1)).otherwise(F.pmod(F.xxhash64(*group), F.lit(lots)))
+    dealt = space.keep(cells.drop("shard").join(sizes, group).withColumn("lot", lot), "lots")
+    counts = dealt.groupBy("lot").agg(F.sum("n").alias("n"))
+    until = F.sum("n").over(Window.orderBy("lot")) - F.col("n")
+    order = Window.partitionBy("lot").orderBy(F.desc("all"), *group, "home").rowsBetween(Window.unboundedPreceding, 0)
+    placed = dealt.withColumn("inside", F.sum("n").over(order) - F.col("n")).join(counts.select("lot", until.alias("before")), "lot")
+    shard = F.least(F.floor((F.col("before") + F.col("inside")) / step), F.lit(shards - 1)).cast("int")
+    laid = space.keep(placed.select(*group, "home", "n", "all", shard.alias("shard")), "laid")
+
+    load = {r.shard: r.n for r in laid.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+    spans = laid.where(F.col("all") <= room).groupBy(*group, "all").agg(F.min("shard").alias("x"), F.max("shard").alias("y"))
+    whole = []
+    for cut in spans.where("x < y").orderBy(F.desc("all"), *group).collect():
+        to = min(range(shards), key=lambda s: load.get(s, 0))
+        if load.get(to, 0) + cut["all"] <= room:
+            load[to] = load.get(to, 0) + cut["all"]
+            whole.append((cut.a, cut.b, to))
+    moved = cells.sparkSession.createDataFrame(whole, "a long, b long, to int")
+    return laid.join(F.broadcast(moved), group, "left").select(*group, "home", "n", F.coalesce("to", "shard").alias("shard"))
 
 
 def _even_out(rows: DataFrame, total: int, shards: int, space: Workspace) -> DataFrame:
@@ -109,15 +153,20 @@ def balanced_shards(df: DataFrame, shards: int = SHARDS, key: str = "doc_id", te
         F.xxhash64(F.lit(1), words).alias("b"),
         F.monotonically_increasing_id().alias("tie"),  # tells repeated rows apart once written
     )
-    rows = space.keep(rows.withColumn("home", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")), "rows")
+    rows = space.keep(rows.withColumn("home", F.pmod(F.xxhash64("key"), F.lit(shards * PARTS)).cast("int")), "rows")
     total = rows.count()
     linked = rows.groupBy("a", "b", "home").agg(F.count("*").alias("n"))
     groups = linked.groupBy("a", "b").agg(F.sum("n").alias("all")).where(F.col("all") > 1)
-    cells = space.keep(linked.join(groups, ["a", "b"], "left_semi").withColumn("shard", F.col("home")), "cells--1")
-    moved = _propagate(cells, total // shards, shards, space)
+    first = F.col("home") % shards
+    cells = space.keep(linked.join(groups, ["a", "b"], "left_semi").withColumn("shard", first), "cells--1")
+    moved, room = _propagate(cells, total // shards, shards, space), max(1, total // shards)
+    if apart := _apart(moved, room):
+        laid = _lay_out(moved, room, shards, space)
+        moved = laid if _apart(laid, room) < apart else moved
+    moved = moved.drop("n")
     named = rows.join(moved, ["a", "b", "home"], "left").select(
         "key", "tie", "size", "text_crc32",
-        F.coalesce("shard", "home").alias("shard"), F.col("shard").isNotNull().alias("linked"),
+        F.coalesce("shard", first).alias("shard"), F.col("shard").isNotNull().alias("linked"),
     )
     dealt = _even_out(space.keep(named, "named"), total, shards, space)
     return dealt.select(F.col("key").alias(key), "size", "text_crc32", "shard", "slot")

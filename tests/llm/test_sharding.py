@@ -27,6 +27,30 @@ def test_equal_texts_share_a_shard_and_shards_are_even(spark, monkeypatch, rank_
     assert sum(len(s) > 1 for t, s in shards.items() if t != "large group") <= 4
 
 
+def spread(spark, texts, shards):
+    """The shards of each text."""
+    rows = sharding.balanced_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards).collect()
+    check_slots(rows, shards)
+    found = {}
+    for row in rows:
+        found.setdefault(texts[row.doc_id], set()).add(row.shard)
+    return found
+
+
+def test_a_table_of_pairs_is_cut_only_where_shards_end(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROUNDS", 2)
+    found = spread(spark, [f"text {i}" for i in range(2000)] * 2, 8)
+    assert sum(len(s) > 1 for s in found.values()) <= 7
+
+
+def test_a_third_of_all_rows_takes_a_third_of_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROUNDS", 2)
+    texts = ["large group"] * 2000 + [f"copied {i % 1000}" for i in range(2000)] + [f"single {i}" for i in range(2000)]
+    found = spread(spark, texts, 40)
+    assert len(found.pop("large group")) <= 15
+    assert sum(len(s) > 1 for s in found.values()) <= 1
+
+
 def test_odd_documents(spark):
     rows = sharding.balanced_shards(odd_documents(spark), 4).collect()
     check_slots(rows, 4)
