@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import fingerprints, forest, packing, pages, pieces, rules, secrets, sharding, toxicity, voting
+from ledgerlight.llm import (
+    audit, ball_trees, fingerprints, forest, packing, pages, pieces, rules, secrets, sharding, toxicity, voting, whitening,
+)
 from ledgerlight.llm.samples import fold, labelled_texts
 from ledgerlight.llm.storage import limit_batches
 
@@ -109,3 +111,27 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
     dealt = sharding.balanced_shards(read(spark, folder, "documents"))
     fixed = {"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")}
     return dealt.withColumns(fixed).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def highest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every embedding whose id is divisible by 100."""
+    embeddings = read(spark, folder, "embeddings")
+    return ball_trees.highest_products(embeddings, embeddings.where("vec_id % 100 = 0"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters keep and remove in each of their 120 orders, by source."""
+    return audit.audit_filters(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened principal components of all embeddings, one row per vector and component.
+
+    ``deviation`` is null where it has more than 63 bits, which takes over 20 million distinct unit vectors."""
+    white = whitening.whiten(read(spark, folder, "embeddings"))
+    both = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c")
+    return white.withColumn("deviation", F.col("deviation").try_cast("long")).select(
+        "vec_id", "n", "deviation", "identity_error", both
+    ).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error"
+    )
