@@ -6,6 +6,7 @@ from tokenizers import Tokenizer
 
 from ledgerlight.llm.packing import closest_filling, pack_documents, places, plan_windows
 from ledgerlight.llm.pieces import PieceCodec, encode_pieces
+from ledgerlight.llm.words import WordCodec
 from tests.llm.texts import no_documents, odd_documents, odd_texts, tokenizer
 
 PIECES, WORDS = "piece_bpe_32k.model", "word_bpe_49k.json"
@@ -20,6 +21,18 @@ def test_piece_ids_equal_those_of_the_library_on_random_texts():
     assert [ids[a:b].tolist() for a, b in zip(borders, borders[1:])] == model.encode(texts)
 
 
+def test_word_ids_equal_those_of_the_library_on_random_texts():
+    library, codec, draw = Tokenizer.from_file(tokenizer(WORDS)), WordCodec(tokenizer(WORDS)), random.Random(0)
+    parts = [
+        *map(chr, range(33, 0x180)), " ", " ", "\n", "the", "'S", "'ll", "'re", "DON'T", "12", "é", "\u0301", "Σ", "中", "😀",
+        "\x00", "\x1c", "\u2028", "<|endoftext|>", "<|startoftext|>", "<|", "ﬁ", "K", "½",
+    ]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(6000)]
+    assert codec.by_part
+    ids, borders = codec.encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(borders, borders[1:])] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_pieces_of_odd_documents(spark):
     model = sentencepiece.SentencePieceProcessor(model_file=tokenizer(PIECES))
     rows = encode_pieces(odd_documents(spark), tokenizer(PIECES)).collect()
