@@ -27,10 +27,10 @@ class _Slots(dict):
 class ChunkTable:
     """Ids of every distinct chunk met so far.
 
-    ``encode`` returns the id lists of many chunks. The table starts anew when it
+    ``encode`` returns the ids of many chunks, as lists or as the bytes of 32-bit integers. The table starts anew when it
     holds more than ``limit`` chunks, which bounds its memory, not its results."""
 
-    def __init__(self, encode: Callable[[list], Sequence[Sequence[int]]], limit: int = 600_000):
+    def __init__(self, encode: Callable[[list], Sequence[Sequence[int] | bytes]], limit: int = 600_000):
         self.encode, self.limit = encode, limit
         self._clear()
 
@@ -63,7 +63,11 @@ class ChunkTable:
             return
         found = self.encode(new)
         sizes = np.fromiter(map(len, found), np.int64, len(new))
-        flat = np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))
+        if isinstance(found[0], bytes):
+            sizes //= 4
+            flat = np.frombuffer(b"".join(found), np.int32)
+        else:
+            flat = np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))
         self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.flat = np.concatenate([self.flat, flat])

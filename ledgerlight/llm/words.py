@@ -47,7 +47,7 @@ class WordCodec:
         cuts = (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
         if steps != ["NFC", "Replace", "Lowercase"] or [c["type"] for c in cuts] != ["Split", "ByteLevel"]:
             return False
-        self.special = [t["content"] for t in rules["added_tokens"]]
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in rules["added_tokens"]) or "(?!)")
         to_bytes = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.letters = {c: "".join(p for p, _ in to_bytes(chr(c))) for c in range(0xDF, 0x180)}
         return cuts[0]["pattern"] == {"Regex": SPLIT} and not cuts[1]["use_regex"] and not cuts[1]["add_prefix_space"]
@@ -60,7 +60,7 @@ class WordCodec:
         ids = self.parts[part] = array("i", [t.id for t in tokens]).tobytes()
         return ids
 
-    def _segment(self, words: list[bytes]) -> list[list[int] | array]:
+    def _segment(self, words: list[bytes]) -> list[bytes]:
         texts = [w.decode() for w in words]
         if not self.by_part:
             return self._offsets(texts)
@@ -68,25 +68,28 @@ class WordCodec:
             self.parts.clear()
         known, found, rest = self.parts.get, [], []
         for place, text in enumerate(texts):
-            if PLAIN.fullmatch(text) and not any(s in text for s in self.special):
-                found.append(array("i", b"".join([known(p) or self._part(p) for p in PARTS.findall(text.lower())])))
+            if text.isascii() and text.isalpha():
+                part = text.lower()
+                found.append(known(part) or self._part(part))
+            elif PLAIN.fullmatch(text) and not self.special.search(text):
+                found.append(b"".join([known(p) or self._part(p) for p in PARTS.findall(text.lower())]))
             else:
-                found.append([])
+                found.append(b"")
                 rest.append(place)
         for place, ids in zip(rest, self._offsets([texts[place] for place in rest])):
             found[place] = ids
         return found
 
-    def _offsets(self, texts: list[str]) -> list[list[int]]:
+    def _offsets(self, texts: list[str]) -> list[bytes]:
         found = []
         for at in range(0, len(texts), WORDS_PER_CALL):
             some = texts[at : at + WORDS_PER_CALL]
             ends = np.cumsum([len(w) + 1 for w in some])
             encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ids = encoding.ids
+            ids = np.array(encoding.ids, np.int32)
             begins = np.fromiter((a for a, _ in encoding.offsets), np.int64, len(ids))
             cuts = [0, *np.searchsorted(begins, ends).tolist()]
-            found += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+            found += [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
         return found
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
