@@ -4,13 +4,15 @@ customers, and the alternative model families of the exploration work."""
 from __future__ import annotations
 
 import hashlib
+import json
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight import config
-from ledgerlight.ml import classify
+from ledgerlight.ml import boosting, classify
 from ledgerlight.ml.features import MODEL_FEATURES
 from ledgerlight.operators import snapshots as snap_ops
 from ledgerlight.plans import core, snapshots
@@ -36,16 +38,20 @@ def model_path(spark: SparkSession, root: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerlight-models/{digest}"
 
 
-def fit_score_models(spark: SparkSession, root: str, grid: dict | None = None):
+def fit_score_models(spark: SparkSession, root: str, stages=classify.STAGES[:1]):
     """Tune and fit the five boosted score models and save them with their
     scaler, feature order and training date.
 
+    Depth and leaf weight are chosen by default; ``classify.STAGES`` tunes everything.
+
     Every training gets a folder of its own, whose marker is written last: readers
     keep the models they have, and later ones find the newest complete set."""
     prep = prepared(spark, root)
-    models, reports = classify.train_targets(
-        prep, classify.boosted, grid or classify.BOOST_GRID, search=lambda: classify.boosted(rounds=classify.SEARCH_ROUNDS)
-    )
+    data, targets = classify.binned(prep), {t: classify.n_classes(t) for t in config.SCORE_TARGETS}
+    best, _ = boosting.search(spark, data.first(classify.SEARCH_ROWS), targets, stages)
+    fitted = boosting.fit_all(spark, data, [(t, n, best[t], None) for t, n in targets.items()])
+    models = {t: trees for t, (_, trees) in zip(targets, fitted)}
+    reports = [classify.test_report(m, prep.test, t, prep.train_rows, prep.test_rows) for t, m in models.items()]
     bundle = classify.ScoreModels(models, prep.stats, prep.trained_at)
     folder = model_path(spark, root)
     version = (state.latest_version(spark, folder) or 0) + 1
@@ -78,16 +84,14 @@ def train_score_models(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, TRAIN_SCHEMA)
 
 
-def staged_search(
-    spark: SparkSession, root: str, stages=classify.STAGED_GRID, targets=config.SCORE_TARGETS, rounds: int = 3
-) -> DataFrame:
+def staged_search(spark: SparkSession, root: str, stages=classify.STAGES) -> DataFrame:
     """Greedy staged tuning of all five scores; one row per (target, stage, candidate).
 
-    Candidates are compared at ``rounds`` boosting rounds."""
-    prep = prepared(spark, root)
-    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
-        parts = list(pool.map(lambda t: classify.staged_search(prep, t, stages, rounds=rounds), targets))
-    rows = [(r["target"], r["stage"], r["params"], r["cv_accuracy"]) for part in parts for r in part]
+    Every candidate is compared by 3-fold accuracy with all its boosting rounds."""
+    targets = {t: classify.n_classes(t) for t in config.SCORE_TARGETS}
+    data = classify.binned(prepared(spark, root)).first(classify.SEARCH_ROWS)
+    _, tried = boosting.search(spark, data, targets, stages)
+    rows = [(r["target"], r["stage"], json.dumps(r["settings"], sort_keys=True), r["cv_accuracy"]) for r in tried]
     return spark.createDataFrame(rows, "target string, stage int, params string, cv_accuracy double")
 
 
@@ -95,7 +99,7 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Importance per input feature per score model, their mean, and ranks."""
     bundle = score_models(spark, root)
     rows = []
-    per = {t: classify.importances(m, bundle.features) for t, m in bundle.models.items()}
+    per = {t: m.importances(len(bundle.features)).tolist() for t, m in bundle.models.items()}
     mean = [sum(per[t][i] for t in per) / len(per) for i in range(len(bundle.features))]
     for t, vals in [*per.items(), ("mean", mean)]:
         order = sorted(range(len(vals)), key=lambda i: (-vals[i], bundle.features[i]))
@@ -225,45 +229,17 @@ def _code_report(prep: classify.Prepared, predict_code, name: str = "segment_cod
     }
 
 
-def gradient_boosting_on_code(spark: SparkSession, root: str, depths=(6,), rounds: int = 10) -> DataFrame:
-    """The whole segment code from gradient-boosted trees (10 rounds).
-
-    The code is the tuple of its five digits, so it is predicted as five
-    boosted digit models whose predictions are composed; depth is chosen by
-    3-fold accuracy on the whole code."""
-    prep = prepared(spark, root)
-    train = prep.train
-
-    def fit_digits(data, depth):
-        models = {}
-        for t in config.SCORE_TARGETS:
-            est = classify.boosted(depth=depth, rounds=rounds)
-            models[t] = est.fit(data.withColumn("label", (F.col(t) - 1).cast("double")))
-        return models
-
-    def compose(models, data):
-        out = data
-        for t, m in models.items():
-            out = m.transform(out).withColumn(f"_p_{t}", (F.col("prediction") + 1).cast("int")).drop("prediction", "rawPrediction", "probability")
-        code = sum(F.col(f"_p_{t}") * w for t, w in zip(config.SCORE_TARGETS, (10000, 1000, 100, 10, 1)))
-        return out.withColumn("_code_pred", code)
-
-    def cv(depth):
-        accs = []
-        for fold in range(3):
-            models = fit_digits(train.where(F.col("fold_m") != fold), depth)
-            held = compose(models, train.where(F.col("fold_m") == fold))
-            accs.append(held.agg(F.avg((F.col("_code_pred") == F.col("segment_code")).cast("double"))).first()[0] or 0.0)
-        return sum(accs) / len(accs)
-
-    if len(depths) > 1:
-        with ThreadPoolExecutor(max_workers=len(depths)) as pool:
-            scores = list(pool.map(cv, depths))
-        best = depths[max(range(len(depths)), key=lambda i: scores[i])]
-    else:
-        best = depths[0]
-    final = fit_digits(train, best)
-    return _rows(spark, [_code_report(prep, lambda d: compose(final, d))])
+def gradient_boosting_on_code(spark: SparkSession, root: str, depths=(6, 10), rounds: int = 10) -> DataFrame:
+    """The whole segment code from boosted trees, one class for each code; the depth is chosen by 3-fold accuracy."""
+    prep, name = prepared(spark, root), "segment_code"
+    data = classify.binned(prep, [name])
+    codes, data.labels[name] = np.unique(data.labels[name], return_inverse=True)
+    # A rare code weighs little in the loss, so leaves need no least weight.
+    start = boosting.Settings(rounds=rounds, child_weight=0.0)
+    best, _ = boosting.search(spark, data.first(classify.SEARCH_ROWS), {name: len(codes)}, [{"depth": depths}], start)
+    ((_, trees),) = boosting.fit_all(spark, data, [(name, len(codes), best[name], None)])
+    code = F.get(F.lit(codes.tolist()), F.col("prediction").cast("int"))
+    return _rows(spark, [_code_report(prep, lambda rows: trees.transform(rows).withColumn("_code_pred", code))])
 
 
 def bagged_classifier(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

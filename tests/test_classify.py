@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from ledgerlight.ml import classify
+from ledgerlight.ml import boosting, classify
 from ledgerlight.plans import models
 from ledgerlight.sources import state
 
@@ -19,14 +19,14 @@ def _table(spark):
     return spark.createDataFrame(rows, ["features", "m", "fold_m"]).coalesce(1).cache()
 
 
-def test_boosted_candidates_have_their_own_depth_and_the_better_one_is_kept(spark):
+def test_candidates_have_their_own_depth_and_the_better_one_is_kept(spark):
     table = _table(spark)
-    model, scores = classify.tune(table, "m", classify.boosted(rounds=3), {"maxDepth": [1, 4]}, "fold_m")
+    model, scores = classify.tune(table, "m", classify.forest(), {"maxDepth": [1, 4]}, "fold_m")
     assert [settings for settings, _ in scores] == [{"maxDepth": 1}, {"maxDepth": 4}]
     assert scores[1][1] > scores[0][1] + 0.2
-    assert max(tree.depth for tree in model.models[0].trees) > 1
-    shallow, _ = classify.tune(table, "m", classify.boosted(rounds=3), {"maxDepth": [1]}, "fold_m")
-    assert max(tree.depth for tree in shallow.models[0].trees) == 1
+    assert max(tree.depth for tree in model.trees) > 1
+    shallow, _ = classify.tune(table, "m", classify.forest(), {"maxDepth": [1]}, "fold_m")
+    assert max(tree.depth for tree in shallow.trees) == 1
 
 
 def test_a_stump_no_better_than_chance_is_left_out(spark):
@@ -41,11 +41,12 @@ def test_prediction_is_refused_before_training(spark, tmp_path):
 
 
 def test_newest_complete_models_are_loaded(spark, tmp_path):
-    table, root = _table(spark), str(tmp_path)
+    data, root = boosting.binned_rows(_table(spark), ["m"], {"m": "fold_m"}), str(tmp_path)
     folder, stats = models.model_path(spark, root), spark.createDataFrame([(0.0,)], "mean_0 double")
     for version, rounds in ((1, 1), (2, 2), (3, 3)):
-        fitted = classify.boosted(rounds=rounds).fit(table.selectExpr("features", "cast(m - 1 as double) label"))
+        ((_, fitted),) = boosting.fit_all(spark, data, [("m", 3, boosting.Settings(rounds=rounds), None)])
         classify.ScoreModels({"m": fitted}, stats, dt.datetime(2023, 1, version)).save(state.version_path(folder, version))
         if version < 3:  # the third training stopped before its marker
             state.commit_version(spark, folder, version, {})
-    assert models.load_score_models(spark, root).trained_at == dt.datetime(2023, 1, 2)
+    loaded = models.load_score_models(spark, root)
+    assert loaded.trained_at == dt.datetime(2023, 1, 2) and len(loaded.models["m"].roots) == 6
