@@ -31,20 +31,23 @@ def _bucket_formula(k: Column | int, lt: Column, le: Column, n: Column) -> Colum
     return ((k * (lt + le) + two_n - F.lit(1)) / two_n).cast("long").cast("int")
 
 
-def rank_counts(counts: DataFrame, group: Sequence[str], ranges: int = DEFAULT_RANGES) -> DataFrame:
+def rank_counts(counts: DataFrame, group: Sequence[str], ranges: int = DEFAULT_RANGES, few_groups: bool = True) -> DataFrame:
     """Add exact ``lt``, ``le`` and ``n`` to a table of distinct values.
 
     ``counts`` has the group columns, ``value`` (distinct within its group) and
-    ``cnt`` (copies of that value). The result keeps those columns.
+    ``cnt`` (copies of that value). The result keeps those columns. With
+    ``few_groups`` false the number of groups grows with the data, and Spark
+    decides by their size how the tables of groups are joined.
     """
     group = list(group)
+    send = F.broadcast if few_groups else (lambda df: df)
     fractions = [i / ranges for i in range(1, ranges)]
     cuts = counts.groupBy(*group).agg(
         F.percentile_approx("value", fractions).alias("_cuts"),
         F.sum("cnt").alias("n"),
     )
     # One row per group: the group count is fixed by the caller (metrics x dates), not the data.
-    ranged = counts.join(F.broadcast(cuts), on=group, how="inner") if group else counts.crossJoin(F.broadcast(cuts))
+    ranged = counts.join(send(cuts), on=group, how="inner") if group else counts.crossJoin(F.broadcast(cuts))
     ranged = ranged.withColumn("_range", F.size(F.filter("_cuts", lambda c: c <= F.col("value")))).drop("_cuts")
 
     per_range = ranged.groupBy(*group, "_range").agg(F.sum("cnt").alias("_range_cnt"))
@@ -53,7 +56,7 @@ def rank_counts(counts: DataFrame, group: Sequence[str], ranges: int = DEFAULT_R
 
     running = Window.partitionBy(*group, "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.join(F.broadcast(offsets), on=[*group, "_range"], how="inner")
+        ranged.join(send(offsets), on=[*group, "_range"], how="inner")
         .withColumn("le", F.col("_offset") + F.sum("cnt").over(running))
         .withColumn("lt", F.col("le") - F.col("cnt"))
         .drop("_range", "_offset")
