@@ -26,7 +26,11 @@ PREDICT_OUTPUT = ["request_file", "customer_id", "r", "f", "m", "d", "c", "train
 
 def prepared(spark: SparkSession, root: str, targets=config.SCORE_TARGETS, k: int = 3) -> classify.Prepared:
     """Training snapshots split by customer, with stratified folds and the scaler."""
-    snaps = snapshots.training_snapshot_rows(spark, root)
+    return prepared_rows(snapshots.training_snapshot_rows(spark, root), targets, k)
+
+
+def prepared_rows(snaps: DataFrame, targets=config.SCORE_TARGETS, k: int = 3) -> classify.Prepared:
+    """The given snapshots made ready for training."""
     split = snapshots.split_rows(snaps)
     folds = snap_ops.stratified_folds(split.where(F.col("split") == "train"), k=k, targets=targets)
     return classify.prepare(split, folds)
@@ -38,21 +42,24 @@ def model_path(spark: SparkSession, root: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerlight-models/{digest}"
 
 
-def fit_score_models(spark: SparkSession, root: str, stages=classify.STAGES[:1]):
-    """Tune and fit the five boosted score models and save them with their
-    scaler, feature order and training date.
+def fit_models(spark: SparkSession, prep: classify.Prepared, stages=classify.STAGES[:1]) -> classify.ScoreModels:
+    """Tune and fit the five boosted score models.
+
+    Depth and leaf weight are chosen by default; ``classify.STAGES`` tunes everything."""
+    data, targets = classify.binned(prep), {t: classify.n_classes(t) for t in config.SCORE_TARGETS}
+    best, _ = boosting.search(spark, data.first(classify.SEARCH_ROWS), targets, stages)
+    fitted = boosting.fit_all(spark, data, [(t, n, best[t], None) for t, n in targets.items()])
+    return classify.ScoreModels({t: trees for t, (_, trees) in zip(targets, fitted)}, prep.stats, prep.trained_at)
 
-    Depth and leaf weight are chosen by default; ``classify.STAGES`` tunes everything.
+
+def fit_score_models(spark: SparkSession, root: str, stages=classify.STAGES[:1]):
+    """Fit the score models and save them with their scaler, feature order and training date.
 
     Every training gets a folder of its own, whose marker is written last: readers
     keep the models they have, and later ones find the newest complete set."""
     prep = prepared(spark, root)
-    data, targets = classify.binned(prep), {t: classify.n_classes(t) for t in config.SCORE_TARGETS}
-    best, _ = boosting.search(spark, data.first(classify.SEARCH_ROWS), targets, stages)
-    fitted = boosting.fit_all(spark, data, [(t, n, best[t], None) for t, n in targets.items()])
-    models = {t: trees for t, (_, trees) in zip(targets, fitted)}
-    reports = [classify.test_report(m, prep.test, t, prep.train_rows, prep.test_rows) for t, m in models.items()]
-    bundle = classify.ScoreModels(models, prep.stats, prep.trained_at)
+    bundle = fit_models(spark, prep, stages)
+    reports = [classify.test_report(m, prep.test, t, prep.train_rows, prep.test_rows) for t, m in bundle.models.items()]
     folder = model_path(spark, root)
     version = (state.latest_version(spark, folder) or 0) + 1
     bundle.save(state.version_path(folder, version))
@@ -148,9 +155,59 @@ def predict_for(spark: SparkSession, root: str, requests: DataFrame, bundle: cla
     )
 
 
+def predictions_path(spark: SparkSession, root: str) -> str:
+    """Where the answers to the requests under ``root`` are published."""
+    return model_path(spark, root).replace("ledgerlight-models", "ledgerlight-predictions")
+
+
 def predict_requested_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted r, f, m, d, c of each requested customer and the training date."""
-    return predict_for(spark, root, tables.customer_requests(spark, root), score_models(spark, root)).select(*PREDICT_OUTPUT)
+    """Predicted r, f, m, d, c of each requested customer and the training date.
+
+    Refuses when no models have been trained. Publishes two tables under
+    :func:`predictions_path`: ``scores`` with the rows returned, and ``missing`` with
+    the requested ids that get none and the reason. A new run replaces both at once."""
+    bundle, folder = load_score_models(spark, root), predictions_path(spark, root)
+    scores = predict_for(spark, root, tables.customer_requests(spark, root), bundle).select(*PREDICT_OUTPUT)
+    version = (state.latest_version(spark, folder) or 0) + 1
+    state.commit_version(spark, folder, version, {"scores": scores, "missing": missing_customers(spark, root)})
+    return published_predictions(spark, root)[0]
+
+
+def published_predictions(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The latest published scores and missing ids."""
+    folder = predictions_path(spark, root)
+    version = state.latest_version(spark, folder)
+    if version is None:
+        raise RuntimeError("no published predictions: run predict_requested_scores first")
+    return tuple(spark.read.parquet(f"{state.version_path(folder, version)}/{name}") for name in ("scores", "missing"))
+
+
+def model_decay(spark: SparkSession, root: str, days: int = 28, months: int = 5) -> DataFrame:
+    """Accuracy of the score models on each trading day after their training, to decide when to retrain.
+
+    The models learn from the invoices up to ``days`` days before the latest one and
+    stay as they are. On each later day they score the customers of the ``months``
+    months before it, whose true scores are known by then."""
+    invoices = core.invoice_rows(spark, root)
+    latest = invoices.agg(F.date_sub(F.to_date(F.max("invoice_ts")), days).cast("timestamp_ntz").alias("cut"))
+    before = invoices.crossJoin(F.broadcast(latest)).where("invoice_ts <= cut").drop("cut")
+    bundle = fit_models(spark, prepared_rows(snapshots.training_rows_of(before)))
+    later = snap_ops.rolling_snapshots(invoices, months, days, full=True)
+    return decay_of(bundle, later)
+
+
+def decay_of(bundle: classify.ScoreModels, snaps: DataFrame) -> DataFrame:
+    """Share of right predictions and of the commonest class for each score and snapshot date."""
+    true = {t: f"true_{t}" for t in config.SCORE_TARGETS}
+    inputs = snaps.withColumnsRenamed(true).drop("last_invoice")
+    found = bundle.predict(inputs, bundle.trained_at.weekday())
+    pairs = F.inline(F.array(*(F.struct(F.lit(t).alias("target"), F.col(t).alias("told"), F.col(c).alias("true")) for t, c in true.items())))
+    shares = [F.count_if(F.col("true") == k) for k in range(1, config.SCORE_CLASSES + 1)]
+    return found.select("snapshot_date", pairs).groupBy("target", "snapshot_date").agg(
+        F.count("*").alias("customers"),
+        F.avg((F.col("told") == F.col("true")).cast("double")).alias("accuracy"),
+        (F.greatest(*shares) / F.count("*")).alias("majority_share"),
+    )
 
 
 def missing_customers(spark: SparkSession, root: str) -> DataFrame:

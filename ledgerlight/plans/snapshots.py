@@ -29,7 +29,12 @@ def snapshot_dates(spark: SparkSession, root: str, weeks: int = 1, step: int = 1
 def training_snapshot_rows(spark: SparkSession, root: str, weeks: int = 1) -> DataFrame:
     """Full features and scores as of each recent trading day, stored once
     because the models and reports read them many times."""
-    windowed = customers.trailing_window(core.invoice_rows(spark, root))
+    return training_rows_of(core.invoice_rows(spark, root), weeks)
+
+
+def training_rows_of(invoices: DataFrame, weeks: int = 1) -> DataFrame:
+    """The training snapshots of an invoice table, stored once."""
+    windowed = customers.trailing_window(invoices)
     snaps = snapshots.training_snapshots(windowed, weeks).select(*SNAPSHOT_OUTPUT)
     return materialize(snaps, "training_snapshots")
 
