@@ -50,22 +50,22 @@ DROPPED = frozenset(
 )
 # Words in an element's class, id or role that say it is not part of the text.
 DROPPED_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary "
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist comments complementary "
     "consent contentinfo cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice notices "
     "notification pager pagination popup promo promotion related replies respond search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
-# Words that only say which piece of such a part it is.
+# Words that only say which piece of such a part it is, or what holds it.
 PIECE_NAMES = frozenset(
-    "area articles bar block bottom box button buttons div form gpt inner left links list outer panel posts "
-    "right section slot top unit widgets".split()
+    "area articles bar block bottom box button buttons container content div form gpt header icons inner item items left "
+    "links list media outer page panel posts right section slot title top unit widgets wrapper".split()
 )
 # Elements whose id can name such a part; other ids are link targets, named after the text they mark.
 ID_PARTS = frozenset("center div ol section table td ul".split())
-# Parts of a text: one word of a longer name, such as "related-work", does not tell what they are.
-TEXT_PARTS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
-# Words that mark a layout around everything, whatever else its name says.
-LAYOUT_NAMES = frozenset("container has layout page with without wrapper".split())
+# Marks what surrounds such a part and the text alike.
+LAYOUT_NAME = "layout"
+# The word after one of these says what the element has, not what it is.
+HAVING = frozenset(("has", "with"))
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements without content if their tag ends in a slash.
 SLASH_CLOSED = frozenset("audio canvas iframe math object script style svg textarea title video xmp".split())
@@ -156,14 +156,20 @@ def _is_dropped(name: str, attributes: str, in_article: bool) -> bool:
         values.setdefault(key.lower(), "".join(value).lower())
     if "hidden" in values or values.get("aria-hidden") == "true" or _NO_DISPLAY.search(values.get("style", "")):
         return True
-    kinds = [set(_WORD_PARTS.findall(kind)) for key in ("class", "role") for kind in values.get(key, "").split()]
-    own_id = set(_WORD_PARTS.findall(values.get("id", "")))
-    if any(kind & LAYOUT_NAMES for kind in (*kinds, own_id)):
+    kinds = [_own_words(kind) for key in ("class", "role") for kind in values.get(key, "").split()]
+    own_id = _own_words(values.get("id", ""))
+    if any(LAYOUT_NAME in kind for kind in (*kinds, own_id)):
         return False
     is_section = name == "section" or {"section"} in kinds
     if name in ID_PARTS and not (is_section and in_article) and _names_dropped(own_id):
         return True
-    return any(_names_dropped(kind) if name in TEXT_PARTS else kind & DROPPED_NAMES for kind in kinds)
+    return any(map(_names_dropped, kinds))
+
+
+def _own_words(name: str) -> set[str]:
+    """Words of a class or id, less those that follow "has" or "with"."""
+    words = _WORD_PARTS.findall(name)
+    return {word for before, word in zip(["", *words], words) if not HAVING & {before, word}}
 
 
 def _names_dropped(words: set[str]) -> bool:

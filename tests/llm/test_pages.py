@@ -71,6 +71,10 @@ def test_text_after_a_dropped_element_without_end_tag(source, want):
         '<a title="The hidden valley">kept</a>',
         '<a title="display: none" data-id="ad">kept</a>',
         """<p title='class="ad"'>kept</p>""",
+        '<p class="notice-period">kept</p>', '<div class="social-science">kept</div>', '<ul><li class="menu-prices">kept</ul>',
+        '<dl class="login-steps"><dd>kept</dl>', '<figure class="search-parties">kept</figure>', '<table class="ad-spending"><td>kept</table>',
+        '<div class="container">kept</div>', '<div class="page with-sidebar">kept</div>', '<div class="page-has-comments">kept</div>',
+        '<div class="sidebar-layout">kept</div>',
     ],
 )
 def test_article_parts_with_common_words_in_their_names_stay(part):
@@ -82,6 +86,8 @@ def test_article_parts_with_common_words_in_their_names_stay(part):
     [
         "<p hidden>gone</p>", '<p class=x HIDDEN="">gone</p>', '<p aria-hidden="true">gone</p>',
         '<p style="color:red; display: none">gone</p>', '<div id="related-posts">gone</div>', '<div id="ad-slot-3">gone</div>',
+        '<div class="ad-container">gone</div>', '<div class="advertisement-wrapper">gone</div>', '<div class="comments-wrapper">gone</div>',
+        '<div class="newsletter-container">gone</div>', '<div class="page-sidebar">gone</div>', '<ol class="commentlist"><li>gone</ol>',
         '<section class="related">gone</section>', '<div class="social-links big">gone</div>', '<div role="search">gone</div>',
     ],
 )
