@@ -24,3 +24,28 @@ def test_stages_on_stored_documents(spark, tmp_path):
     assert kept[3][203].text.endswith(" [secret]") and kept[3][203].n_chars == len(kept[3][203].text)
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == set(kept[3])
+
+
+def test_stages_on_odd_rows(spark, tmp_path):
+    # Invented documents whose other columns are named like the operators' own.
+    quality = quality_texts(6, 120)
+    spark.createDataFrame([(i, t) for i, t, _ in quality], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, y) for i, _, y in quality], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    schema = "score string, doc_id long, good string, text string, kept string, n_words string, secrets string, digest string, id string"
+    long, other, third = next(t for _, t, y in quality if y), prose(91, 2000), prose(92, 2000)
+    near = other.replace("mill", "mill,", 1)
+    texts = [(None, None), (1, ""), (2, long), (2, long), (None, other), (None, near), (None, third), (7, third), (8, other + " " + third)]
+    docs = spark.createDataFrame([("a", i, "b", t, "c", "d", "e", "f", "g") for i, t in texts], schema)
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+        done = stage(spark, docs, str(tmp_path))
+        if name == "packing":
+            continue
+        assert done.columns == docs.columns
+        rows = done.collect()
+        assert {(r.score, r.good, r.kept, r.n_words, r.secrets, r.digest, r.id) for r in rows} <= {tuple("abcdefg")}
+        if name == "near duplicates":
+            left = sorted((str(r.doc_id), (r.text or "") in (other, near)) for r in rows)
+            assert left == [("1", False), ("2", False), ("7", False), ("8", False), ("None", True)]
+        if name == "secret scan":
+            assert len(rows) == len(texts)
