@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from ledgerlight.llm.chunks import ChunkTable
 
 WORDS_PER_CALL = 1000
-PARTS_KEPT = 200_000
+PARTS_KEPT = 50_000
 
 # Words of printable ASCII and accented Latin letters. Lower-casing changes each of these
 # characters by itself, and composing leaves them as they are.
