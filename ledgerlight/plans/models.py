@@ -291,8 +291,7 @@ def gradient_boosting_on_code(spark: SparkSession, root: str, depths=(6, 10), ro
     prep, name = prepared(spark, root), "segment_code"
     data = classify.binned(prep, [name])
     codes, data.labels[name] = np.unique(data.labels[name], return_inverse=True)
-    # A rare code weighs little in the loss, so leaves need no least weight.
-    start = boosting.Settings(rounds=rounds, child_weight=0.0)
+    start = boosting.Settings(rounds=rounds)
     best, _ = boosting.search(spark, data.first(classify.SEARCH_ROWS), {name: len(codes)}, [{"depth": depths}], start)
     ((_, trees),) = boosting.fit_all(spark, data, [(name, len(codes), best[name], None)])
     code = F.get(F.lit(codes.tolist()), F.col("prediction").cast("int"))
