@@ -89,18 +89,25 @@ def fit_rules(labelled: DataFrame) -> Trees:
     return fit_trees(x, rows["label"].to_numpy(float), MONOTONIC)
 
 
-def with_statistics(df: DataFrame, text: str = "text") -> DataFrame:
-    """Add the counts of ``COUNTS`` and ``MORE_COUNTS`` (long) to every row."""
+def with_statistics(df: DataFrame, text: str = "text", trees: Trees | None = None) -> DataFrame:
+    """Add the counts of ``COUNTS`` and ``MORE_COUNTS`` (long) to every row, and ``good`` if ``trees`` are given.
+
+    One Python worker per task does both: a second one would hold another copy of the texts' batch."""
     names = (*COUNTS, *MORE_COUNTS)
+    added = [*names, "good"] if trees else list(names)
+    kinds = [f"{name}: long" for name in names] + ["good: double"] * (trees is not None)
 
-    @F.arrow_udf("struct<" + ", ".join(f"{name}: long" for name in names) + ">")
+    @F.arrow_udf(f"struct<{', '.join(kinds)}>")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             found = np.array([statistics(t) for t in batch.to_pylist()], np.int64).reshape(-1, len(names))
-            yield pa.StructArray.from_arrays([pa.array(column.copy()) for column in found.T], list(names))
+            columns = [pa.array(column.copy()) for column in found.T]
+            if trees:
+                columns.append(pa.array(trees.probability(features(found)), pa.float64()))
+            yield pa.StructArray.from_arrays(columns, added)
 
     made = df.withColumn("_counts", count.asNondeterministic()(F.col(text)))
-    return made.withColumns({name: F.col(f"_counts.{name}") for name in names}).drop("_counts")
+    return made.withColumns({name: F.col(f"_counts.{name}") for name in added}).drop("_counts")
 
 
 def apply_rules(df: DataFrame, trees: Trees, text: str = "text") -> DataFrame:
@@ -110,13 +117,7 @@ def apply_rules(df: DataFrame, trees: Trees, text: str = "text") -> DataFrame:
     eight. ``good`` is the trees' probability of good quality; ``kept`` is false for
     rows that fail the base rules or are below ``MIN_GOOD``. A null or empty text has
     no words and fails. Repeated rows stay; columns of these names are replaced."""
-
-    @F.arrow_udf("double")
-    def judge(*columns: pa.Array) -> pa.Array:
-        return pa.array(trees.probability(features(np.stack([c.to_numpy() for c in columns], axis=1))))
-
-    counted = with_statistics(df, text)
+    judged = with_statistics(df, text, trees).drop(*MORE_COUNTS)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    judged = counted.withColumn("good", judge.asNondeterministic()(*COUNTS, *MORE_COUNTS)).drop(*MORE_COUNTS)
     kept = ~F.col("base_failed") & (F.col("good") >= MIN_GOOD)
     return judged.withColumn("base_failed", failed).withColumn("kept", kept)
