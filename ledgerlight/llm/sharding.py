@@ -1,27 +1,29 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
 Documents with equal texts are linked. Each starts in a shard drawn from its key;
-in every round, groups of linked documents move towards the shard that already
-holds most of their group, as far as that shard has room. Where full shards leave
-groups apart, all groups are laid end to end instead and cut only where a shard ends.
-A last step moves as few documents as it takes to make the shards equal in rows.
+in every round, linked documents wish to join the shard that holds most of their
+group. A shard has a quota of rows, so wishes are granted in circles: as many rows
+leave a shard as enter it, less its free places. The rounds end when no wish can be
+granted. A last step moves as few documents as it takes to make the shards equal in rows.
 
 The documents of one group that started in the same part of a shard move together, so
 the rounds work on a bounded number of rows per group, however large a group is."""
 
 from __future__ import annotations
 
+import itertools
+import json
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.storage import Workspace
 
 SHARDS = 40
-# Rounds of moves; groups still apart after them are laid out anew.
-ROUNDS = 12
 # Parts of a shard whose documents move together.
 PARTS = 64
-# Moves into a shard are admitted in lots, drawn anew in every round.
+# Moves between two shards are granted in lots, drawn anew in every round.
 LOTS = 1024
 # Rows that one task numbers.
 RANK_ROWS = 50_000
@@ -29,86 +31,182 @@ RANK_ROWS = 50_000
 RECORD_BYTES = 16
 
 
-def _propagate(cells: DataFrame, room: int, shards: int, space: Workspace) -> DataFrame:
-    """Move ``cells`` (a, b: the group; home, n, shard) until no move helps or ``ROUNDS`` are over.
+def grant_moves(wishes: dict[tuple[int, int, bool], int], free: list[int]) -> list[tuple[int, int, bool, int, int]]:
+    """How many rows may move between shards without taking one above its quota.
 
-    A shard takes linked documents up to ``room`` rows. A cell moves only to a shard
-    that holds at least as much of its group as its own, so every move puts more
-    links inside shards than it cuts."""
-    group = ["a", "b"]
-    for turn in range(ROUNDS):
-        load = {r.shard: r.n for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        free = F.array(*[F.lit(max(0, room - load.get(s, 0))).cast("long") for s in range(shards)])
-        held = cells.groupBy(*group, "shard").agg(F.sum("n").alias("held"), F.max("n").alias("cell"))
-        rank = F.struct("held", F.xxhash64(*group, "shard").alias("tie"), "shard")
-        open_rank = F.when(free[F.col("shard")] >= F.col("cell"), rank)
-        best = held.groupBy(*group).agg(F.max(open_rank).alias("to")).where("to is not null")
-        own = held.join(best, group).where((F.col("shard") != F.col("to.shard")) & (F.col("held") <= F.col("to.held")))
-        wishes = cells.join(own.select(*group, "shard", F.col("to.shard").alias("to")), [*group, "shard"])
-        lot = F.pmod(F.xxhash64(*group, "home", F.lit(turn)), F.lit(LOTS))
-        wishes = space.keep(wishes.withColumn("lot", lot), f"wishes-{turn}")
-        lots = wishes.groupBy("to", "lot").agg(F.sum("n").alias("n"))
-        so_far = F.sum("n").over(Window.partitionBy("to").orderBy("lot"))
-        let_in = lots.withColumn("so_far", so_far).where(F.col("so_far") <= free[F.col("to")]).select("to", "lot")
-        moves = wishes.join(let_in, ["to", "lot"], "left_semi").select(*group, "home", "to")
-        moved = cells.join(moves, [*group, "home"], "left").select(
-            *group, "home", "n", F.coalesce("to", "shard").alias("shard"), F.col("to").isNotNull().alias("moved")
-        )
-        cells = space.keep(moved, f"cells-{turn}")
-        space.drop(f"wishes-{turn}")
-        space.drop(f"cells-{turn - 1}")
-        if cells.where("moved").isEmpty():
-            break
-        cells = cells.drop("moved")
-    return cells.select(*group, "home", "n", "shard")
+    ``wishes`` holds rows by shard, wished shard and whether the rows of the wished
+    shard could as well come over instead. ``free`` is what each shard lacks to its
+    quota, negative above it. Returns shard, wished shard, that mark, and the rows
+    granted there and back. Its work depends on the number of shards alone."""
+    size = len(free)
+    one, either = np.zeros((2, size + 1, size + 1), np.int64)
+    for (a, b, both), n in wishes.items():
+        (either if both else one)[a, b] += n
+    either += either.T
+    granted = np.zeros((2, size + 1, size + 1), np.int64)
+    # The last node stands for free places: rows end there, and any shard may lose rows to it.
+    one[:size, size] = np.maximum(free, 0)
+    one[size, :size] = one.sum() + either.sum() + 1
+
+    def move(a: int, b: int, n: int) -> None:
+        own = min(n, one[a, b])
+        one[a, b] -= own
+        granted[0, a, b] += own
+        either[a, b] -= n - own
+        either[b, a] -= n - own
+        granted[1, a, b] += n - own
 
+    def path(start: int, end: int, barred: bool) -> list[tuple[int, int]]:
+        """The shortest way over open wishes; ``barred`` leaves out the direct one."""
+        came, queue = {start: start}, [start]
+        for node in queue:
+            for after in np.flatnonzero(one[node] + either[node]).tolist():
+                if after in came or (barred and node == start and after == end):
+                    continue
+                came[after] = node
+                queue.append(after)
+                if after == end:
+                    steps = [(came[end], end)]
+                    while steps[-1][0] != start:
+                        steps.append((came[steps[-1][0]], steps[-1][0]))
+                    return steps
+        return []
 
-def _apart(cells: DataFrame, room: int) -> int:
-    """Shards that groups take beyond the fewest that can hold them, plus linked rows beyond the room of a shard."""
-    held = cells.groupBy("a", "b", "shard").agg(F.sum("n").alias("n"))
-    groups = held.groupBy("a", "b").agg(F.count("*").alias("shards"), F.sum("n").alias("all"))
-    extra = groups.agg(F.sum(F.col("shards") - F.ceil(F.col("all") / room))).first()[0] or 0
-    return int(extra) + sum(max(0, r.n - room) for r in held.groupBy("shard").agg(F.sum("n").alias("n")).collect())
+    def send(steps: list[tuple[int, int]], most: int) -> int:
+        n = min(most, *(int(one[step] + either[step]) for step in steps))
+        for step in steps:
+            move(*step, n)
+        return n
 
+    for shard in range(size):  # shards above their quota give rows away first
+        over, own = -free[shard], one[shard, size]
+        one[shard, size] = 0
+        while over > 0 and (steps := path(shard, size, False)):
+            over -= send(steps, over)
+        one[shard, size] = own
+    for a in range(size):
+        for b in range(a):
+            there, back, shared = one[a, b], one[b, a], either[a, b]
+            n = int(min(there + shared, back + shared, (there + back + shared) // 2))
+            move(a, b, n)
+            move(b, a, n)
+    for a in range(size):
+        for b in range(size):
+            while a != b and (left := int(one[a, b] + either[a, b])) and (steps := path(b, a, True)):
+                send([(a, b), *steps], left)
+    there, swapped = granted.tolist()
+    return [(a, b, both, *((swapped[a][b], swapped[b][a]) if both else (there[a][b], 0))) for a, b, both in wishes]
 
-def _lay_out(cells: DataFrame, room: int, shards: int, space: Workspace) -> DataFrame:
-    """Lay all groups end to end over the shards, those larger than a shard first.
 
-    Only a group at the end of a shard is cut, and it moves as a whole to a shard
-    that still has room for it, if there is one."""
+def _wishes(cells: DataFrame, quota: list[int], free: list[int], turn: int, gather: bool) -> DataFrame:
+    """Cells that would rather be in another shard: a, b, home, n, shard, to, lot, both, other, makes_way.
+
+    A group belongs in the shards that hold most of it, as many as it needs. Where two
+    cells of equal size make up a group, either may join the other: ``both`` is true,
+    ``shard`` is the smaller of the two and ``other`` is the home of the cell in ``to``.
+
+    With ``gather``, a group that fits in a shard belongs where there is room for all of
+    it now, even if a full shard holds more of it. Groups that lie whole in a
+    shard of a larger group then make way for it (``makes_way``), to where its other rows are."""
     group = ["a", "b"]
-    sizes = cells.groupBy(*group).agg(F.sum("n").alias("all"))
-    count, total, widest = cells.agg(F.count("*"), F.sum("n"), F.max("n")).first()
-    lots = -(-count // RANK_ROWS)
-    # Where places are to spare, the last cell of a shard fits in whole.
-    step = max(room - widest + 1, -(-total // shards))
-    lot = F.when(F.col("all") > room, F.lit(-1)).otherwise(F.pmod(F.xxhash64(*group), F.lit(lots)))
-    dealt = space.keep(cells.drop("shard").join(sizes, group).withColumn("lot", lot), "lots")
-    counts = dealt.groupBy("lot").agg(F.sum("n").alias("n"))
-    until = F.sum("n").over(Window.orderBy("lot")) - F.col("n")
-    order = Window.partitionBy("lot").orderBy(F.desc("all"), *group, "home").rowsBetween(Window.unboundedPreceding, 0)
-    placed = dealt.withColumn("inside", F.sum("n").over(order) - F.col("n")).join(counts.select("lot", until.alias("before")), "lot")
-    shard = F.least(F.floor((F.col("before") + F.col("inside")) / step), F.lit(shards - 1)).cast("int")
-    laid = space.keep(placed.select(*group, "home", "n", "all", shard.alias("shard")), "laid")
-
-    load = {r.shard: r.n for r in laid.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    spans = laid.where(F.col("all") <= room).groupBy(*group, "all").agg(F.min("shard").alias("x"), F.max("shard").alias("y"))
-    whole = []
-    for cut in spans.where("x < y").orderBy(F.desc("all"), *group).collect():
-        to = min(range(shards), key=lambda s: load.get(s, 0))
-        if load.get(to, 0) + cut["all"] <= room:
-            load[to] = load.get(to, 0) + cut["all"]
-            whole.append((cut.a, cut.b, to))
-    moved = cells.sparkSession.createDataFrame(whole, "a long, b long, to int")
-    return laid.join(F.broadcast(moved), group, "left").select(*group, "home", "n", F.coalesce("to", "shard").alias("shard"))
-
-
-def _even_out(rows: DataFrame, total: int, shards: int, space: Workspace) -> DataFrame:
+    held = cells.groupBy(*group, "shard").agg(F.sum("n").alias("held"), F.count("*").alias("cells"), F.max("home").alias("home"))
+    place = F.struct("held", F.xxhash64(*group, "shard", F.lit(turn)).alias("tie"), "shard", "cells", "home")
+    groups = held.groupBy(*group).agg(F.sort_array(F.collect_list(place), asc=False).alias("places"), F.sum("held").alias("all"))
+    needs = F.ceil(F.col("all") / max(1, quota[-1])).cast("int")
+    numbers = lambda values: F.array(*[F.lit(v).cast("long") for v in values])
+    quotas = numbers(quota)
+    best = F.slice("places", 1, needs)
+    room = F.filter(best, lambda p: p["held"] < quotas[p["shard"]])
+    if gather:
+        roomy = F.filter("places", lambda p: numbers(free)[p["shard"]] >= F.col("all") - p["held"])
+        best = F.when(needs == 1, F.slice(roomy, 1, 1)).otherwise(best)
+        room = F.when(needs == 1, best).otherwise(room)
+    x, y = F.col("places")[0], F.col("places")[1]
+    spread = groups.where(F.size("places") > needs).select(
+        *group,
+        F.transform(best, lambda p: p["shard"]).alias("best"),
+        room.alias("open"),
+        ((F.size("places") == 2) & (x["held"] == y["held"]) & (x["cells"] == 1) & (y["cells"] == 1) & F.lit(not gather)).alias("both"),
+        (needs == 1).alias("whole"),
+    )
+    apart = cells.join(spread.where(F.size("open") > 0), group).where(~F.array_contains("best", F.col("shard")))
+    aim = F.col("open")[F.pmod(F.xxhash64("home", F.lit(turn)), F.size("open")).cast("int")]
+    aimed = apart.withColumn("aim", aim)
+    turned = F.col("both") & (F.col("shard") > F.col("aim.shard"))
+    pick = lambda own, far: F.when(turned, F.col(far)).otherwise(F.col(own))
+    wishes = aimed.select(
+        *group, "n", "both",
+        # The cells of a group that fits in a shard move together or not at all.
+        F.pmod(F.xxhash64(*group, F.when(~F.col("whole"), F.col("home")), F.lit(turn)), F.lit(LOTS)).alias("lot"),
+        pick("home", "aim.home").alias("home"), pick("shard", "aim.shard").alias("shard"),
+        pick("aim.home", "home").alias("other"), pick("aim.shard", "shard").alias("to"), F.lit(False).alias("makes_way"),
+    )
+    if not gather:
+        return wishes
+    # Fewer groups than shards are larger than a shard, so this list has at most one row per shard.
+    rest = F.transform(F.filter("places", lambda p, i: i >= needs), lambda p: p["shard"])
+    large = groups.where((needs > 1) & (F.size("places") > needs))
+    taken = large.select(F.explode(F.transform(best, lambda p: p["shard"])).alias("shard"), rest.alias("rest"))
+    taken = taken.groupBy("shard").agg(F.max("rest").alias("rest"))
+    settled = groups.where((needs == 1) & (F.size("places") == 1)).select(*group)
+    asked = cells.join(F.broadcast(taken), "shard").join(settled, group, "left_semi")
+    drawn = F.xxhash64(*group, F.lit(turn))
+    to = F.col("rest")[F.pmod(drawn, F.size("rest")).cast("int")]
+    return wishes.unionByName(asked.select(
+        *group, "n", F.lit(False).alias("both"), F.pmod(drawn, F.lit(LOTS)).alias("lot"), "home", "shard",
+        F.col("home").alias("other"), to.alias("to"), F.lit(True).alias("makes_way"),
+    ))
+
+
+def _propagate(cells: DataFrame, quota: list[int], space: Workspace) -> DataFrame:
+    """Move ``cells`` (a, b: the group; home, n, shard) until no wish can be granted.
+
+    Every move but those that make way puts more links inside shards than it cuts, and rounds
+    without such moves are the last ones, so the rounds come to an end."""
+    way, idle, last = ["shard", "to", "both"], 0, "cells"
+    for turn in itertools.count():
+        if idle == 3:
+            return cells
+        load = {r.shard: r.n for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+        free = [q - load.get(s, 0) for s, q in enumerate(quota)]
+        wishes = space.keep(_wishes(cells, quota, free, turn, gather=idle > 0), f"wishes-{turn}")
+        lots = wishes.groupBy(*way, "lot").agg(F.sum("n").alias("n"))
+        asked = {(r.shard, r.to, r.both): r.n for r in lots.groupBy(*way).agg(F.sum("n").alias("n")).collect()}
+        granted = [g for g in grant_moves(asked, free) if g[3] + g[4]]
+        if not granted:
+            idle += 1
+            continue
+        # At most two rows for each two shards.
+        listed = json.dumps([dict(zip((*way, "there", "back"), g)) for g in granted])
+        kinds = "array<struct<shard: int, to: int, both: boolean, there: long, back: long>>"
+        allowed = cells.sparkSession.range(1).select(F.inline(F.from_json(F.lit(listed), kinds)))
+        until = F.sum("n").over(Window.partitionBy(*way).orderBy("lot"))
+        ranked = lots.withColumn("until", until).join(F.broadcast(allowed), way)
+        there = F.col("until") <= F.col("there")
+        back = (F.col("until") - F.col("n") >= F.col("there")) & (F.col("until") <= F.col("there") + F.col("back"))
+        let = ranked.where(there | back).select(*way, "lot", there.alias("forward"))
+        moves = wishes.join(let, [*way, "lot"]).select(
+            "a", "b",
+            F.when(F.col("forward"), F.col("home")).otherwise(F.col("other")).alias("home"),
+            F.when(F.col("forward"), F.col("to")).otherwise(F.col("shard")).alias("new"),
+            "makes_way",
+        )
+        moved = cells.join(moves, ["a", "b", "home"], "left").select(
+            "a", "b", "home", "n", F.coalesce("new", "shard").alias("shard"), (~F.col("makes_way")).alias("moved")
+        )
+        after = space.keep(moved, f"cells-{turn}")
+        space.drop(f"wishes-{turn}")
+        space.drop(last)
+        cells, last = after.drop("moved"), f"cells-{turn}"
+        idle = idle + 1 if after.where("moved").isEmpty() else 0
+
+
+def _even_out(rows: DataFrame, total: int, quota: list[int]) -> DataFrame:
     """Give every row of ``rows`` (key, shard, linked, ...) its final ``shard`` and a ``slot`` in it.
 
     Rows beyond a shard's quota, unlinked ones first, fill the shards that lack some.
     Ranks come from counts per bucket, so no task numbers a whole shard."""
-    quota = [total // shards + (s < total % shards) for s in range(shards)]
+    shards = len(quota)
     buckets = max(1, -(-total // (shards * RANK_ROWS)))
     part = ["shard", "linked", "bucket"]
     dealt = rows.withColumn("bucket", F.pmod(F.xxhash64("key", "tie"), F.lit(buckets)))
@@ -158,15 +256,12 @@ def balanced_shards(df: DataFrame, shards: int = SHARDS, key: str = "doc_id", te
     linked = rows.groupBy("a", "b", "home").agg(F.count("*").alias("n"))
     groups = linked.groupBy("a", "b").agg(F.sum("n").alias("all")).where(F.col("all") > 1)
     first = F.col("home") % shards
-    cells = space.keep(linked.join(groups, ["a", "b"], "left_semi").withColumn("shard", first), "cells--1")
-    moved, room = _propagate(cells, total // shards, shards, space), max(1, total // shards)
-    if apart := _apart(moved, room):
-        laid = _lay_out(moved, room, shards, space)
-        moved = laid if _apart(laid, room) < apart else moved
-    moved = moved.drop("n")
+    cells = space.keep(linked.join(groups, ["a", "b"], "left_semi").withColumn("shard", first), "cells")
+    quota = [total // shards + (s < total % shards) for s in range(shards)]
+    moved = _propagate(cells, quota, space).drop("n")
     named = rows.join(moved, ["a", "b", "home"], "left").select(
         "key", "tie", "size", "text_crc32",
         F.coalesce("shard", first).alias("shard"), F.col("shard").isNotNull().alias("linked"),
     )
-    dealt = _even_out(space.keep(named, "named"), total, shards, space)
+    dealt = _even_out(space.keep(named, "named"), total, quota)
     return dealt.select(F.col("key").alias(key), "size", "text_crc32", "shard", "slot")

@@ -37,20 +37,28 @@ def spread(spark, texts, shards):
     return found
 
 
-def test_a_table_of_pairs_is_cut_only_where_shards_end(spark, monkeypatch):
-    monkeypatch.setattr(sharding, "ROUNDS", 2)
+def test_full_shards_swap_rows(spark):
     found = spread(spark, [f"text {i}" for i in range(2000)] * 2, 8)
     assert sum(len(s) > 1 for s in found.values()) <= 7
 
 
-def test_a_third_of_all_rows_takes_a_third_of_the_shards(spark, monkeypatch):
-    monkeypatch.setattr(sharding, "ROUNDS", 2)
+def test_a_third_of_all_rows_takes_a_third_of_the_shards(spark):
     texts = ["large group"] * 2000 + [f"copied {i % 1000}" for i in range(2000)] + [f"single {i}" for i in range(2000)]
     found = spread(spark, texts, 40)
     assert len(found.pop("large group")) <= 15
     assert sum(len(s) > 1 for s in found.values()) <= 1
 
 
+def test_moves_are_granted_in_circles_and_into_free_places():
+    # Two full shards swap what both can give; three make a circle; one free place takes one row.
+    assert sharding.grant_moves({(0, 1, False): 5, (1, 0, False): 3}, [0, 0]) == [(0, 1, False, 3, 0), (1, 0, False, 3, 0)]
+    circle = {(0, 1, False): 2, (1, 2, False): 2, (2, 0, False): 1}
+    assert [g[3] for g in sharding.grant_moves(circle, [0, 0, 0])] == [1, 1, 1]
+    assert sharding.grant_moves({(0, 1, False): 5}, [0, 1]) == [(0, 1, False, 1, 0)]
+    assert sharding.grant_moves({(0, 1, True): 5}, [0, 0]) == [(0, 1, True, 2, 2)]
+    assert sharding.grant_moves({(0, 1, True): 1}, [1, -1]) == [(0, 1, True, 0, 1)]
+
+
 def test_odd_documents(spark):
     rows = sharding.balanced_shards(odd_documents(spark), 4).collect()
     check_slots(rows, 4)
