@@ -7,10 +7,17 @@ empty ``_COMMITTED`` marker written last. Readers use only marked versions,
 so a run that died between writing tables and the marker is not seen, and a
 retry rewrites that version from the state before it. Nothing is modified in
 place, and the current invoice table is the union of the committed deltas
-with order gaps recomputed on read (late files repair later gaps)."""
+with order gaps recomputed on read (late files repair later gaps).
+
+Every ``MERGE`` versions, their invoice deltas are also written as one folder
+``v{first}-{last}``, and ``MERGE`` such folders as a larger one. A reader opens
+the largest ones that fit, so the number of folders it reads grows with the
+logarithm of the versions, and each invoice is rewritten that often."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +25,9 @@ from ledgerlight.operators.invoices import fill_breakdowns, order_gaps
 from ledgerlight.sources.tables import INVOICE_COLUMNS, INVOICE_SCHEMA, PRICE_SCHEMA
 
 MARKER = "_COMMITTED"
+# Versions whose invoices are merged into one folder, and such folders into a larger one.
+MERGE = 10
+_SPAN = re.compile(r"v(\d{8})(?:-(\d{8}))?")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -66,13 +76,49 @@ def empty_prices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], PRICE_SCHEMA)
 
 
+def invoice_folders(spark: SparkSession, root: str, first: int = 1, last: int | None = None) -> list[str]:
+    """The fewest committed folders that hold the invoices of versions ``first`` to ``last``."""
+    fs, p, _ = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    spans = []
+    for status in fs.listStatus(p):
+        if found := _SPAN.fullmatch(status.getPath().getName()):
+            start, end = int(found[1]), int(found[2] or found[1])
+            if start >= first and (last is None or end <= last):
+                spans.append((start, -end, found[0]))
+    chosen, following = [], first
+    for start, end, name in sorted(spans):  # the longest folder of each start comes first
+        folder = f"{root.rstrip('/')}/{name}"
+        if start >= following and exists(spark, f"{folder}/{MARKER}"):
+            chosen.append(folder)
+            following = 1 - end
+    return chosen
+
+
+def _read_invoices(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.schema(INVOICE_SCHEMA).parquet(*[f"{folder}/invoices" for folder in folders])
+
+
 def stored_invoices(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
     """Union of the committed invoice deltas up to ``upto`` (gaps as stored)."""
-    versions = [v for v in committed_versions(spark, root) if upto is None or v <= upto]
-    if not versions:
-        return empty_invoices(spark)
-    paths = [f"{version_path(root, v)}/invoices" for v in versions]
-    return spark.read.schema(INVOICE_SCHEMA).parquet(*paths)
+    folders = invoice_folders(spark, root, last=upto)
+    return _read_invoices(spark, folders) if folders else empty_invoices(spark)
+
+
+def merge_versions(spark: SparkSession, root: str, version: int) -> None:
+    """Merge the invoice deltas that end with ``version``, if a run of ``MERGE`` (or its square, ...) ends there.
+
+    Merged folders only save time: where a stopped run left one out, readers use the smaller ones."""
+    size = MERGE
+    while version % size == 0:
+        first = version - size + 1
+        merged = f"{version_path(root, first)}-{version:08d}"
+        fs, marker, _ = _fs(spark, f"{merged}/{MARKER}")
+        if not fs.exists(marker):
+            _read_invoices(spark, invoice_folders(spark, root, first, version)).write.mode("overwrite").parquet(f"{merged}/invoices")
+            fs.create(marker, True).close()
+        size *= MERGE
 
 
 def prices_at(spark: SparkSession, root: str, version: int | None) -> DataFrame:
