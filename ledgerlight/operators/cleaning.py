@@ -96,3 +96,15 @@ def suspicious_lines(lines: DataFrame) -> DataFrame:
     return lines.where(zero | negative).select(
         "source_file", "row_id", "invoice_no", "stock_code", "quantity", "unit_price", reason.alias("reason")
     )
+
+
+def late_lines(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Genuine lines whose invoice an earlier file had already brought in part; invoices of ``stored`` are left out.
+
+    A line counts at its first arrival, so copies that are sent again are not late."""
+    first = lines.where(keep_rules()).groupBy(*config.DATA_COLUMNS).agg(F.min(F.struct("loaded_at", "source_file", "row_id")).alias("at"))
+    file = F.struct("at.loaded_at", "at.source_file")
+    kept = first.groupBy("invoice_no").agg(F.min(file).alias("kept"))
+    late = first.join(kept, "invoice_no").where(file > F.col("kept")).join(stored.select("invoice_no"), "invoice_no", "left_anti")
+    amount = (F.col("unit_price") * F.col("quantity")).alias("amount")
+    return late.select("at.source_file", "at.loaded_at", "at.row_id", *config.DATA_COLUMNS, amount, F.col("kept.source_file").alias("kept_file"))

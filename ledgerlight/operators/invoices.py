@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight import config
-from ledgerlight.functions.expressions import MONEY_SUM, daypart, elapsed_days, one_hot, ratio_or_zero, weekday
+from ledgerlight.functions.expressions import (
+    MONEY_SUM,
+    daypart,
+    elapsed_days,
+    is_cancellation,
+    money,
+    one_hot,
+    ratio_or_zero,
+    weekday,
+)
 from ledgerlight.sources.tables import BREAKDOWN_COLUMNS, INVOICE_COLUMNS
 
 TIERS = range(1, config.PRICE_TIERS + 1)
@@ -84,6 +93,42 @@ def invoice_table(invoices_without_gaps: DataFrame) -> DataFrame:
     return order_gaps(invoices_without_gaps).select(*INVOICE_COLUMNS)
 
 
+def add_late_lines(invoices: DataFrame, late: DataFrame, prices: DataFrame) -> DataFrame:
+    """Complete ``invoices`` with the ``late`` lines; all gaps are computed again.
+
+    A product that the price list lacks takes the price of its first late line.
+    Adds ``late_lines``, the number of lines added to each invoice. Tier, daypart and
+    weekday breakdowns are not corrected, so leave them out of ``invoices``."""
+    first = F.min(F.struct("invoice_ts", "row_id", "unit_price")).alias("_first")
+    new = late.groupBy("stock_code").agg(first).select("stock_code", F.col("_first.unit_price").alias("_new_price"))
+    listed = new.join(prices.select("stock_code", F.col("unit_price").alias("_known_price")), "stock_code", "left").select(
+        "stock_code", F.coalesce("_known_price", "_new_price").alias("_list_price")
+    )
+    added = late.join(listed, "stock_code").groupBy("invoice_no").agg(
+        F.count(F.lit(1)).alias("late_lines"),
+        F.min("invoice_ts").alias("_ts"),
+        F.min("customer_id").alias("_customer"),
+        F.sum(money("unit_price") * F.col("quantity")).cast(MONEY_SUM).alias("_total"),
+        F.sum(money("_list_price") * F.col("quantity")).cast(MONEY_SUM).alias("_list"),
+    )
+    total = (F.col("total").cast(MONEY_SUM) + F.col("_total")).cast(MONEY_SUM)
+    list_total = (F.col("list_total").cast(MONEY_SUM) + F.col("_list")).cast(MONEY_SUM)
+    cancelled = F.when(is_cancellation("invoice_no") == 1, F.col("_total")).otherwise(F.lit(0))
+    changed = {
+        "invoice_ts": F.least("invoice_ts", "_ts"),
+        "customer_id": F.least("customer_id", "_customer"),
+        "total": total.cast("double"),
+        "list_total": list_total.cast("double"),
+        "savings": (total - list_total).cast("double"),
+        "cancelled_amount": (F.col("cancelled_amount").cast(MONEY_SUM) + cancelled).cast("double"),
+        "discount": ratio_or_zero(total, list_total),
+    }
+    joined = invoices.drop("gap_days").join(added, "invoice_no", "left")
+    repaired = joined.withColumns({c: F.when(F.col("late_lines") > 0, new).otherwise(F.col(c)) for c, new in changed.items()})
+    counted = repaired.withColumn("late_lines", F.coalesce("late_lines", F.lit(0)))
+    return order_gaps(counted.drop("_ts", "_customer", "_total", "_list"))
+
+
 def fill_breakdowns(invoices: DataFrame) -> DataFrame:
     """Empty breakdown cells of a stored table become 0; everything else stays."""
     return invoices.fillna(0.0, subset=BREAKDOWN_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight import config
-from ledgerlight.operators import cleaning, customers
+from ledgerlight.operators import baskets, cleaning, customers
 from ledgerlight.operators.invoices import MONTHS, month_spend
 from ledgerlight.plans import core, ingest, snapshots
 from ledgerlight.session import materialize
@@ -20,8 +20,8 @@ PROFILE_FEATURES = {
     "purchase_habit": [f"{c}_mean" for c in customers.TIER_COLUMNS],
     "time": [f"{c}_mean" for c in (*customers.TIME_COLUMNS, *(f"month_spend_{m}" for m in MONTHS))],
 }
-# Two products count as bought together if they share one in this many baskets.
-PAIR_SHARE = 1000
+# Rows on a page of the segment profiles.
+PAGE_ROWS = 50
 
 
 def invoice_lines(spark: SparkSession, root: str, invoice_no: str | None = None) -> DataFrame:
@@ -37,19 +37,8 @@ def invoice_lines(spark: SparkSession, root: str, invoice_no: str | None = None)
 
 
 def late_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Genuine lines that the ingest leaves out because an earlier file had brought part of their invoice.
-
-    A line counts at its first arrival, so copies that are sent again are not late."""
-    lines = tables.order_lines(spark, root)
-    genuine = lines.where(cleaning.keep_country() & cleaning.has_customer() & cleaning.not_fee() & cleaning.priced())
-    arrival = F.struct("loaded_at", "source_file", "row_id")
-    first = genuine.groupBy(*config.DATA_COLUMNS).agg(F.min(arrival).alias("at"))
-    file = F.struct("at.loaded_at", "at.source_file")
-    kept = first.groupBy("invoice_no").agg(F.min(file).alias("kept"))
-    stored = tables.invoice_store(spark, root).select("invoice_no")
-    late = first.join(kept, "invoice_no").where(file > F.col("kept")).join(stored, "invoice_no", "left_anti")
-    amount = (F.col("unit_price") * F.col("quantity")).alias("amount")
-    return late.select("at.source_file", "at.loaded_at", "at.row_id", *config.DATA_COLUMNS, amount, F.col("kept.source_file").alias("kept_file"))
+    """Genuine lines that the ingest leaves out because an earlier file had brought part of their invoice."""
+    return cleaning.late_lines(tables.order_lines(spark, root), tables.invoice_store(spark, root))
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -79,32 +68,21 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs of products that share at least one in a thousand baskets, with support, confidence and lift.
-
-    A pair cannot be more frequent than either product, so rare products leave before
-    the baskets are paired with themselves."""
-    bought = core.cleaned(spark, root).where((F.col("is_cancel") == 0) & (F.col("quantity") > 0))
-    items = materialize(bought.select("invoice_no", "stock_code").distinct(), "baskets")
-    baskets = items.select("invoice_no").distinct().agg(F.count(F.lit(1)).alias("baskets"))
-    frequent = F.col("n") * PAIR_SHARE >= F.col("baskets")
-    counts = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n")).crossJoin(F.broadcast(baskets)).where(frequent)
-    common = items.join(counts.select("stock_code"), "stock_code", "left_semi").select("invoice_no", "stock_code")
-    a, b = common.toDF("invoice_no", "product_a"), common.toDF("invoice_no", "product_b")
-    together = a.join(b, "invoice_no").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("together"))
-    named = together.join(counts.toDF("product_a", "count_a", "baskets"), "product_a").join(
-        counts.select("stock_code", "n").toDF("product_b", "count_b"), "product_b"
-    )
-    return named.where(F.col("together") * PAIR_SHARE >= F.col("baskets")).select(
-        "product_a",
-        "product_b",
-        "together",
-        "count_a",
-        "count_b",
-        (F.col("together") / F.col("baskets")).alias("support"),
-        (F.col("together") / F.col("count_a")).alias("confidence_ab"),
-        (F.col("together") / F.col("count_b")).alias("confidence_ba"),
-        (F.col("together") * F.col("baskets") / (F.col("count_a") * F.col("count_b"))).alias("lift"),
-    )
+    """Pairs of products that share at least one in a thousand baskets, with support, confidence and lift."""
+    return baskets.frequent_pairs(materialize(baskets.bought(core.cleaned(spark, root)).select("invoice_no", "stock_code"), "baskets"))
+
+
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for each customer that they never bought and that go best with what they bought."""
+    bought = materialize(baskets.bought(core.cleaned(spark, root)), "baskets")
+    pairs = materialize(baskets.frequent_pairs(bought.select("invoice_no", "stock_code")), "pairs")
+    owned = materialize(bought.select("customer_id", "stock_code").distinct(), "owned-products")
+    return baskets.recommend(owned, pairs)
+
+
+def match_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    """The earlier purchases that each cancelled product takes back, and after how many days."""
+    return baskets.match_cancellations(baskets.moved_units(core.cleaned(spark, root)))
 
 
 def segment_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -127,6 +105,16 @@ def segment_profiles(spark: SparkSession, root: str) -> DataFrame:
     return per.select("segment_code", F.inline(F.array(*rows)))
 
 
+def page_segment_profiles(spark: SparkSession, root: str, page: int | None = None) -> DataFrame:
+    """The segment profiles in order of segment and feature, fifty rows a page; all pages without ``page``."""
+    # One window over all rows: there are at most 768 segments with 39 features each.
+    position = F.row_number().over(Window.orderBy("segment_code", "feature")).cast("long")
+    rows = segment_profiles(spark, root).withColumn("position", position)
+    rows = rows.withColumn("page", F.expr(f"(position - 1) div {PAGE_ROWS} + 1"))
+    columns = ["position", "page", "segment_code", "feature", "feature_group", "customers", "mean", "overall_mean"]
+    return (rows if page is None else rows.where(F.col("page") == page)).select(*columns)
+
+
 def segment_migration(spark: SparkSession, root: str, months: int = 4, days: int = 400, step: int = 3) -> DataFrame:
     """How many customers moved from one segment to another between neighbouring snapshots.
 

@@ -3,17 +3,20 @@ splits and folds the models are trained with."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight import config
 from ledgerlight.operators import customers, snapshots
 from ledgerlight.plans import core
-from ledgerlight.session import materialize
+from ledgerlight.session import checkpoint_root, materialize
+from ledgerlight.sources import snapshot_store
 
 FEATURE_OUTPUT = ["customer_id", *customers.FULL_FEATURES]
 SNAPSHOT_OUTPUT = ["customer_id", "snapshot_date", *customers.FULL_FEATURES, *customers.SCORE_COLUMNS]
-ROLLING_OUTPUT = ["customer_id", *customers.BASE_FEATURES, *customers.SCORE_COLUMNS, "snapshot_date"]
+ROLLING_OUTPUT = snapshot_store.COLUMNS
 
 
 def customer_features(spark: SparkSession, root: str) -> DataFrame:
@@ -49,6 +52,13 @@ def rolling_snapshots(spark: SparkSession, root: str, months: int = 4, days: int
     return snaps.select(*ROLLING_OUTPUT)
 
 
+def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """A year of rolling snapshots, stored as a table and read back from it."""
+    path = f"{checkpoint_root(spark)}/ledgerlight-snapshots/{uuid.uuid4().hex}"
+    snapshot_store.store(rolling_snapshots(spark, root, months=4, days=400, step=3), path)
+    return snapshot_store.read(spark, path)
+
+
 def one_row_per_customer(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.one_row_per_customer(training_snapshot_rows(spark, root))
 
