@@ -36,6 +36,11 @@ def priced_lines(spark: SparkSession, root: str) -> DataFrame:
     return pricing.price_lines(clean, tiers)
 
 
+def priced_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The priced lines, stored once for jobs that read them from many branches (price deciles, invoices, baskets)."""
+    return materialize(priced_lines(spark, root), "priced-lines")
+
+
 def built_invoices(spark: SparkSession, root: str) -> DataFrame:
     """The invoice table built from all order lines, gaps over all history (lazy)."""
     return invoices.invoice_table(invoices.rollup_invoices(priced_lines(spark, root)))
@@ -86,8 +91,8 @@ def line_amounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_invoices(spark: SparkSession, root: str) -> DataFrame:
-    """The invoice table with tier, daypart and weekday breakdowns and gaps."""
-    return built_invoices(spark, root)
+    """The invoice table with tier, daypart and weekday breakdowns and gaps, written and read back."""
+    return invoice_rows(spark, root)
 
 
 def order_gaps(spark: SparkSession, root: str) -> DataFrame:

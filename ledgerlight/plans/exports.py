@@ -4,25 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlight.operators import history, invoices
 from ledgerlight.plans import core, reports, snapshots
-from ledgerlight.session import checkpoint_root
+from ledgerlight.session import checkpoint_root, materialize
 
 
 def export_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write each table to ``out``/name (overwriting a previous export) and
     return one row per table with its row count as written."""
-    jobs = {
-        "score_customers": core.score_customers,
-        "training_snapshots": snapshots.training_snapshots,
-        "rolling_snapshots": snapshots.rolling_snapshots,
-        "purchase_history": reports.purchase_history,
-        "basket_quantities": reports.basket_quantities,
-        "basket_discounts": reports.basket_discounts,
+    # Priced lines and invoices are computed once and feed all tables.
+    priced = core.priced_rows(spark, root)
+    inv = materialize(invoices.invoice_table(invoices.rollup_invoices(priced)), "invoices")
+    results = {
+        "score_customers": core.scores_of(inv).select(*core.SCORE_OUTPUT),
+        "training_snapshots": snapshots.training_rows_of(inv),
+        "rolling_snapshots": snapshots.rolling_rows_of(inv),
+        "purchase_history": reports.history_of(priced),
+        "basket_quantities": history.basket_quantities(priced),
+        "basket_discounts": reports.discounts_of(priced),
     }
     rows = []
-    for name, job in jobs.items():
+    for name, result in results.items():
         path = f"{out.rstrip('/')}/{name}"
-        job(spark, root).write.mode("overwrite").parquet(path)
+        result.write.mode("overwrite").parquet(path)
         rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "name string, rows bigint")
 

@@ -119,7 +119,7 @@ def segment_migration(spark: SparkSession, root: str, months: int = 4, days: int
     """How many customers moved from one segment to another between neighbouring snapshots.
 
     Code 0 stands for customers without a row on one of the two dates."""
-    snaps = snapshots.rolling_snapshots(spark, root, months, days, step).select("customer_id", "segment_code", "snapshot_date")
+    snaps = snapshots.rolling_rows_of(core.invoice_rows(spark, root), months, days, step).select("customer_id", "segment_code", "snapshot_date")
     snaps = materialize(snaps, "year-of-snapshots")
     # One row per date, at most days / step of them.
     dates = snaps.select("snapshot_date").distinct()

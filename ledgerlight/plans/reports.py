@@ -12,6 +12,7 @@ from ledgerlight.functions.expressions import minus_days, weekday_label
 from ledgerlight.operators import customers, history, stats
 from ledgerlight.operators.invoices import MONTHS
 from ledgerlight.plans import core
+from ledgerlight.session import materialize
 from ledgerlight.sources import tables
 
 # ---- raw and cleaned lines ---------------------------------------------------
@@ -50,19 +51,27 @@ def weighted_price_deciles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def basket_quantities(spark: SparkSession, root: str) -> DataFrame:
-    """Invoice x product summed quantities, non-zero cells only."""
-    return history.basket_quantities(core.cleaned(spark, root))
+    """Invoice x product summed quantities, non-zero cells only, written as a table."""
+    return materialize(history.basket_quantities(core.cleaned(spark, root)), "basket-quantities")
+
+
+def discounts_of(priced: DataFrame) -> DataFrame:
+    """Invoice x product summed discount rates of priced lines."""
+    return history.basket_discounts(history.weighted_deciles(history.price_deciles(priced), keep=["invoice_no", "stock_code"]))
 
 
 def basket_discounts(spark: SparkSession, root: str) -> DataFrame:
-    """Invoice x product summed discount rates, non-zero cells only."""
-    deciled = history.price_deciles(core.priced_lines(spark, root))
-    return history.basket_discounts(history.weighted_deciles(deciled, keep=["invoice_no", "stock_code"]))
+    """Invoice x product summed discount rates, non-zero cells only, written as a table."""
+    return materialize(discounts_of(core.priced_rows(spark, root)), "basket-discounts")
 
 
 def purchase_history(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's five latest invoices flattened into 125 columns."""
-    priced = core.priced_lines(spark, root)
+    return history_of(core.priced_rows(spark, root))
+
+
+def history_of(priced: DataFrame) -> DataFrame:
+    """The purchase history of stored priced lines."""
     weighted = history.weighted_deciles(history.price_deciles(priced), keep=["invoice_no", "total_x"])
     return history.purchase_history(weighted, history.invoice_summary(priced))
 

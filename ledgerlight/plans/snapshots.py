@@ -46,16 +46,20 @@ def training_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return training_snapshot_rows(spark, root)
 
 
+def rolling_rows_of(invoices: DataFrame, months: int = 4, days: int = 7, step: int = 1) -> DataFrame:
+    """The rolling snapshots of a stored invoice table."""
+    return snapshots.rolling_snapshots(invoices, months, days, step).select(*ROLLING_OUTPUT)
+
+
 def rolling_snapshots(spark: SparkSession, root: str, months: int = 4, days: int = 7, step: int = 1) -> DataFrame:
-    """Base features and scores per customer as of each recent day, sliding look-back."""
-    snaps = snapshots.rolling_snapshots(core.invoice_rows(spark, root), months, days, step)
-    return snaps.select(*ROLLING_OUTPUT)
+    """Base features and scores per customer as of each recent day, sliding look-back, written as a table."""
+    return materialize(rolling_rows_of(core.invoice_rows(spark, root), months, days, step), "rolling-snapshots")
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """A year of rolling snapshots, stored as a table and read back from it."""
     path = f"{checkpoint_root(spark)}/ledgerlight-snapshots/{uuid.uuid4().hex}"
-    snapshot_store.store(rolling_snapshots(spark, root, months=4, days=400, step=3), path)
+    snapshot_store.store(rolling_rows_of(core.invoice_rows(spark, root), months=4, days=400, step=3), path)
     return snapshot_store.read(spark, path)
 
 
