@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.ranking import midrank_bucket, midrank_buckets
+from ledgerlight.functions.ranking import add_midrank_buckets, midrank_bucket, midrank_buckets
 from ledgerlight.operators.stats import exact_quantiles
 
 
@@ -64,3 +64,13 @@ def test_exact_quantiles_match_numpy(spark):
         sub = vals[np.arange(len(vals)) % 3 == g]
         want = np.quantile(sub, [0.25, 0.5, 0.75])
         assert np.allclose(got[g], want)
+
+
+def test_buckets_are_added_without_shuffling_the_rows(spark):
+    rows = [(g, i, i % 7 if i % 5 else None) for g in range(2) for i in range(40)]
+    df = spark.createDataFrame(rows, "g int, id int, a int").repartition(3, "id").withColumn("part", F.spark_partition_id())
+    added = add_midrank_buckets(df, {"b": F.col("a")}, 4, by=["g"]).withColumn("now", F.spark_partition_id()).collect()
+    assert len(added) == len(rows) and all(r.part == r.now for r in added)
+    for g in range(2):
+        part = sorted((r for r in added if r.g == g), key=lambda r: r.id)
+        assert [r.b for r in part] == brute_bucket([r.a for r in part], 4)
