@@ -1,5 +1,6 @@
 """Customer features, snapshots, draws and statistics against pandas and plain Python."""
 
+import datetime as dt
 import hashlib
 from collections import Counter, defaultdict
 
@@ -172,3 +173,28 @@ def test_sample_keeps_the_silhouette(spark):
     table = cluster.as_vectors(table, ["x0", "x1"])
     some = cluster.silhouette(cluster.sample_points(table, 300)).first()
     assert some.points == 300 and abs(some.silhouette - cluster.silhouette(table).first().silhouette) < 0.03
+
+
+def test_profiles_at_many_moments_equal_those_taken_one_by_one(spark):
+    draw, day = np.random.default_rng(4), dt.timedelta(days=1)
+    start = dt.datetime(2023, 1, 1)
+    # Made-up invoices of nine customers over 400 days; some land late, some were there from the start.
+    rows = []
+    for _ in range(300):
+        at = start + int(draw.integers(0, 400)) * day
+        landed = None if at < start + 60 * day else at + int(draw.choice([1, 2, 90])) * day
+        rows.append((int(draw.integers(0, 9)), at, landed, float(draw.integers(-5, 50)), float(draw.integers(-9, 1)), 0.0))
+    schema = "customer_id long, invoice_ts timestamp_ntz, landed timestamp_ntz, total double, savings double, cancelled_amount double"
+    invoices, times = spark.createDataFrame(rows, schema), [start + d * day for d in (0, 70, 71, 200, 330, 600)]
+    known = {m: [r for r in rows if r[2] is None or r[2] <= m] for m in times}
+    moments = spark.createDataFrame([(m, max(r[1] for r in known[m])) for m in times], "moment timestamp_ntz, anchor timestamp_ntz")
+    want = set()
+    for m, held in known.items():
+        anchor = max(r[1] for r in held)
+        for c in range(9):
+            mine = [r for r in held if r[0] == c and r[1] > anchor - 150 * day]
+            if mine:
+                want.add((m, c, (anchor - max(r[1] for r in mine)).days, len(mine), sum(r[3] for r in mine), sum(r[4] for r in mine)))
+    found = customers.profiles_at(invoices, moments).collect()
+    assert {(r.moment, r.customer_id, r.recency, r.frequency, float(r.spent_x), float(r.savings_x)) for r in found} == want
+    assert len(found) == len(want)

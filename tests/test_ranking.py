@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +75,15 @@ def test_buckets_are_added_without_shuffling_the_rows(spark):
     for g in range(2):
         part = sorted((r for r in added if r.g == g), key=lambda r: r.id)
         assert [r.b for r in part] == brute_bucket([r.a for r in part], 4)
+
+
+def test_many_distinct_values_in_uneven_groups_get_their_exact_buckets(spark):
+    draw = np.random.default_rng(8)
+    frame = pd.DataFrame({"day": draw.choice([1, 2, 3], 5000, p=[0.9, 0.09, 0.01])})
+    frame["value"] = (draw.normal(size=5000) * 10.0 ** frame["day"]).round(2)
+    frame.loc[::3, "value"] = 0.25  # a third of all rows share one value
+    found = add_midrank_buckets(spark.createDataFrame(frame), {"bucket": F.col("value")}, 4, by=["day"], ranges=8).toPandas()
+    for _, rows in found.groupby("day"):
+        values = np.sort(rows["value"])
+        both = np.searchsorted(values, rows["value"]) + np.searchsorted(values, rows["value"], side="right")
+        assert ((4 * both + 2 * len(rows) - 1) // (2 * len(rows)) == rows["bucket"]).all()
