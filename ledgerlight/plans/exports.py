@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlight.operators import history, invoices
+from ledgerlight.operators import history
 from ledgerlight.plans import core, reports, snapshots
 from ledgerlight.session import checkpoint_root, materialize
 
@@ -14,7 +14,7 @@ def export_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
     return one row per table with its row count as written."""
     # Priced lines and invoices are computed once and feed all tables.
     priced = core.priced_rows(spark, root)
-    inv = materialize(invoices.invoice_table(invoices.rollup_invoices(priced)), "invoices")
+    inv = materialize(core.invoices_of(priced), "invoices")
     results = {
         "score_customers": core.scores_of(inv).select(*core.SCORE_OUTPUT),
         "training_snapshots": snapshots.training_rows_of(inv),

@@ -26,3 +26,11 @@ def test_scoring_runs_without_python(spark, sf0001):
     plan = _plan(core.score_customers(spark, sf0001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+def test_a_small_price_list_is_sent_to_the_lines(spark, sf0001):
+    assert "Exchange hashpartitioning" not in _plan(core.priced_lines(spark, sf0001))
+
+
+def test_order_gaps_do_not_roll_the_lines_up_again(spark, sf0001):
+    assert "total_x" not in _plan(core.order_gaps(spark, sf0001))
