@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight import config
-from ledgerlight.operators import baskets, cleaning, customers
+from ledgerlight.operators import baskets, cleaning, customers, snapshots as snap_ops
 from ledgerlight.operators.invoices import MONTHS, month_spend
-from ledgerlight.plans import core, ingest, snapshots
+from ledgerlight.plans import core, ingest
 from ledgerlight.session import materialize
 from ledgerlight.sources import tables
 
@@ -119,8 +119,8 @@ def segment_migration(spark: SparkSession, root: str, months: int = 4, days: int
     """How many customers moved from one segment to another between neighbouring snapshots.
 
     Code 0 stands for customers without a row on one of the two dates."""
-    snaps = snapshots.rolling_rows_of(core.invoice_rows(spark, root), months, days, step).select("customer_id", "segment_code", "snapshot_date")
-    snaps = materialize(snaps, "year-of-snapshots")
+    scores = snap_ops.rolling_snapshots(core.invoice_rows(spark, root), months, days, step, features=False)
+    snaps = materialize(scores.select("customer_id", "segment_code", "snapshot_date"), "year-of-snapshots")
     # One row per date, at most days / step of them.
     dates = snaps.select("snapshot_date").distinct()
     following = F.lead("snapshot_date").over(Window.orderBy("snapshot_date"))

@@ -1,6 +1,10 @@
 """Physical plans: rules reach the Parquet scan, no Python runs on the rows."""
 
-from ledgerlight.plans import core, reports
+import pytest
+
+from ledgerlight.operators import customers
+from ledgerlight.plans import core, insights, reports, snapshots
+from ledgerlight.session import materialize
 
 
 def _plan(df) -> str:
@@ -34,3 +38,16 @@ def test_a_small_price_list_is_sent_to_the_lines(spark, sf0001):
 
 def test_order_gaps_do_not_roll_the_lines_up_again(spark, sf0001):
     assert "total_x" not in _plan(core.order_gaps(spark, sf0001))
+
+
+@pytest.mark.parametrize("job", [insights.segment_migration, snapshots.confusion_matrix, snapshots.stratified_folds])
+def test_features_are_not_stored_where_only_scores_count(spark, sf0001, monkeypatch, job):
+    stored = []
+
+    def keep(df, name):
+        stored.append(df.columns)
+        return materialize(df, name)
+
+    monkeypatch.setattr(customers, "materialize", keep)
+    job(spark, sf0001)
+    assert stored == [["snapshot_date", "customer_id", *customers.RANKED]]
